@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprobe.functions.nulls import normalize_nulls
 from tabprobe.functions.target import encode_target
 from tabprobe.jobs.tables import clean_table, read_table
+from tabprobe.operators import charts as C
+from tabprobe.operators import insights as I
 from tabprobe.operators import profile as P
+from tabprobe.operators import versions as V
 
 TABLE = "bank_calls"
 TARGET = "y"
@@ -99,3 +103,136 @@ def balance_outlier_calls(spark, data_dir):
 
 def preview_calls(spark, data_dir):
     return P.preview_rows(calls(spark, data_dir), ORDER, 5)
+
+
+# ---------------------------------------------------------------------------- charts
+
+BOX_MEASURES = ["age", "balance", "duration", "campaign", "pdays", "previous"]
+DENSITY_MEASURES = ["age", "balance", "duration", "campaign"]
+RATE_ATTRIBUTES = ATTRIBUTES[:-1]
+SEGMENT_ATTRIBUTES = ["job", "marital", "education", "contact", "month", "poutcome"]
+# Thresholds (upper ends of ranges) that the analysis quotes for each measure.
+THRESHOLDS = {
+    "duration": [100, 400],
+    "balance": [3000],
+    "campaign": [3],
+    "pdays": [30],
+    "previous": [5],
+}
+
+
+def y_num():
+    return encode_target(F.col(TARGET))
+
+
+def histogram_calls(spark, data_dir):
+    return C.histogram(calls(spark, data_dir), MEASURES, 30)
+
+
+def density_curve_calls(spark, data_dir):
+    return C.density_curve(calls(spark, data_dir), DENSITY_MEASURES)
+
+
+def density_curve_binned(spark, data_dir):
+    return C.density_curve_binned(calls(spark, data_dir), DENSITY_MEASURES)
+
+
+def value_counts_calls(spark, data_dir):
+    return C.value_counts(calls(spark, data_dir), ATTRIBUTES)
+
+
+def box_stats_calls(spark, data_dir):
+    return C.box_stats(calls(spark, data_dir), BOX_MEASURES, TARGET)
+
+
+def box_fliers_calls(spark, data_dir):
+    return C.box_fliers(calls(spark, data_dir), "duration", TARGET, keep=["call_id", "upload_id"])
+
+
+def outcome_rate_by_category_calls(spark, data_dir):
+    return C.target_rate_by_category(calls(spark, data_dir), RATE_ATTRIBUTES, y_num())
+
+
+def scatter_points_calls(spark, data_dir):
+    return C.scatter_points(calls(spark, data_dir), "duration", "campaign", keep=["call_id", "upload_id"])
+
+
+def sampled_scatter_points(spark, data_dir):
+    return C.sampled_scatter_points(
+        calls(spark, data_dir), "duration", "balance", key="call_id", max_points=5000,
+        keep=["call_id", "upload_id"], tiebreak=["upload_id"],
+    )
+
+
+def target_correlation_calls(spark, data_dir):
+    return C.target_correlation_matrix(calls(spark, data_dir), BOX_MEASURES, TARGET, y_num())
+
+
+# ---------------------------------------------------------------------------- target analysis
+
+
+def screen_features_calls(spark, data_dir):
+    return I.screen_features(calls(spark, data_dir), TARGET)
+
+
+def rank_features_calls(spark, data_dir):
+    return I.rank_features(calls(spark, data_dir), TARGET, y_num())
+
+
+def outcome_rate_by_quartile_calls(spark, data_dir):
+    return I.target_rate_by_quartile(calls(spark, data_dir), DENSITY_MEASURES, y_num())
+
+
+def outcome_rate_by_threshold_calls(spark, data_dir):
+    return I.target_rate_by_threshold(calls(spark, data_dir), THRESHOLDS, y_num())
+
+
+def extreme_segments_calls(spark, data_dir):
+    rates = C.target_rate_by_category(calls(spark, data_dir), SEGMENT_ATTRIBUTES, y_num())
+    return I.extreme_segments(rates, 3)
+
+
+def quality_issues_calls(spark, data_dir):
+    df = calls(spark, data_dir)
+    return I.quality_issues(P.null_percentages(df), P.outlier_summary(df), P.skewness(df))
+
+
+def outcome_rate_by_month_contact(spark, data_dir):
+    return I.rate_rollup(calls(spark, data_dir), "month", "contact", y_num(), levels=("pair", "month", "all"))
+
+
+# ---------------------------------------------------------------------------- uploads and versions
+
+UPLOAD_NUMERIC = ["call_id", "age", "balance", "day", "duration", "campaign", "pdays", "previous"]
+
+
+def profile_calls_by_upload(spark, data_dir):
+    return P.describe_numeric(calls(spark, data_dir), UPLOAD_NUMERIC, by=["upload_id"])
+
+
+def null_percentages_by_upload(spark, data_dir):
+    return P.null_percentages(calls(spark, data_dir), by=["upload_id"])
+
+
+def outlier_summary_by_upload(spark, data_dir):
+    return P.outlier_summary(calls(spark, data_dir), BOX_MEASURES, by=["upload_id"]).select(
+        "upload_id", "column_name", "q1", "q3", "iqr", "outlier_count", "outlier_ratio", "max_z_score"
+    )
+
+
+def late_call_arrivals(spark, data_dir):
+    return V.late_arrivals(read_table(spark, data_dir, TABLE), "upload_id", "loaded_at", "call_ts", 30)
+
+
+def duplicate_call_rows(spark, data_dir):
+    return V.duplicate_rows_by_upload(read_table(spark, data_dir, TABLE), "call_id", "upload_id")
+
+
+def current_call_versions(spark, data_dir):
+    raw = read_table(spark, data_dir, TABLE)
+    return V.with_version_count(V.merge_versions(None, raw, "call_id", "loaded_at", "upload_id"))
+
+
+def profile_current_calls(spark, data_dir):
+    current = normalize_nulls(current_call_versions(spark, data_dir).drop("versions"))
+    return P.describe_numeric(current, MEASURES)

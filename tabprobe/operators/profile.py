@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprobe.functions.nulls import quote
-from tabprobe.operators.quantiles import _maybe_broadcast, quantiles
+from tabprobe.operators.quantiles import _maybe_broadcast, join_on, quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -207,7 +207,7 @@ def describe_numeric(
     mom = moments(df, columns, by)
     keys = list(by) + ["column_name"]
     qs = quantiles(long_numeric(df, columns, by), keys, QUARTILES, exact=exact)
-    out = mom.join(_maybe_broadcast(qs.drop("n"), keys), keys, "left")
+    out = join_on(mom, _maybe_broadcast(qs.drop("n"), keys), keys, "left")
     return out.select(
         *_keys(by),
         "column_name",
@@ -298,12 +298,15 @@ def outlier_summary(
     )
     v = F.col("value")
     counts = (
-        long.join(_maybe_broadcast(fences, keys), keys)
+        join_on(long, _maybe_broadcast(fences, keys), keys)
         .groupBy(*keys)
         .agg(F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("_out"))
     )
-    out = mom.join(_maybe_broadcast(qs, keys), keys, "left").join(
-        _maybe_broadcast(counts, keys), keys, "left"
+    out = join_on(
+        join_on(mom, _maybe_broadcast(qs, keys), keys, "left"),
+        _maybe_broadcast(counts, keys),
+        keys,
+        "left",
     )
     n = F.col("n")
     cnt = F.when(n > 0, F.coalesce(F.col("_out"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")

@@ -33,6 +33,29 @@ def _maybe_broadcast(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(df) if list(keys) == ["column_name"] else df
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null-safe equality, so a null group key matches itself.
+
+    Spark plans ``<=>`` as an ordinary hash or sort-merge key. The right side's key
+    columns are dropped.
+    """
+    keys = list(keys)
+    if not keys:
+        raise ValueError("join_on needs at least one key")
+    renamed = right.select(
+        *[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns]
+    )
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_rk_{k}"])
+        cond = term if cond is None else cond & term
+    out = left.join(renamed, cond, how)
+    if how in ("right", "right_outer"):
+        for k in keys:
+            out = out.withColumn(k, F.col(f"_rk_{k}"))
+    return out.drop(*[f"_rk_{k}" for k in keys])
+
+
 def approx_quantiles(
     long_df: DataFrame, keys: Sequence[str], probs: Sequence[float], accuracy: int = 10000
 ) -> DataFrame:
@@ -78,12 +101,12 @@ def exact_quantiles(
     )
 
     # Pass 2: prove each bracket holds its ranks, else widen it to the whole group.
-    joined = long_df.join(_maybe_broadcast(brackets, keys), keys)
+    joined = join_on(long_df, _maybe_broadcast(brackets, keys), keys)
     counts = joined.groupBy(*keys).agg(
         *[F.count_if(v < F.col("lo")[j]).alias(f"below{j}") for j in range(m)],
         *[F.count_if(v <= F.col("hi")[j]).alias(f"upto{j}") for j in range(m)],
     )
-    proven = brackets.join(counts, keys)
+    proven = join_on(brackets, counts, keys)
     ok = [
         (F.col(f"below{j}") <= F.col("k0")[j]) & (F.col(f"upto{j}") > F.col("k1")[j])
         for j in range(m)
@@ -107,7 +130,7 @@ def exact_quantiles(
         hi = F.col("hi")[j]
         return (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
 
-    slots = long_df.join(_maybe_broadcast(final, keys), keys).select(
+    slots = join_on(long_df, _maybe_broadcast(final, keys), keys).select(
         *keys,
         v,
         F.explode(
@@ -117,7 +140,7 @@ def exact_quantiles(
     distinct = slots.groupBy(*keys, "j", "value").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*keys, "j").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     walked = distinct.withColumn("cum", F.sum("c").over(w))
-    walked = walked.join(_maybe_broadcast(final, keys), keys)
+    walked = join_on(walked, _maybe_broadcast(final, keys), keys)
     jj = F.col("j")
     r0 = F.col("k0")[jj] - F.col("below")[jj]
     r1 = F.col("k1")[jj] - F.col("below")[jj]
@@ -131,7 +154,7 @@ def exact_quantiles(
     per_key = picked.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col("j"), qv.alias("q")))).alias("_qs")
     )
-    return brackets.select(*keys, "n").join(per_key, keys, "left").select(
+    return join_on(brackets.select(*keys, "n"), per_key, keys, "left").select(
         *keys, "n", F.transform("_qs", lambda s: s["q"]).alias("q")
     )
 
