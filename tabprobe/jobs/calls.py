@@ -236,3 +236,16 @@ def current_call_versions(spark, data_dir):
 def profile_current_calls(spark, data_dir):
     current = normalize_nulls(current_call_versions(spark, data_dir).drop("versions"))
     return P.describe_numeric(current, MEASURES)
+
+
+def analyze_calls_dataset(spark, data_dir):
+    from tabprobe.jobs.streams import _run_dir
+    from tabprobe.plans.pipeline import analyze_dataset
+
+    return analyze_dataset(read_table(spark, data_dir, TABLE), TARGET, y_num(), _run_dir(spark, "analysis/bank_calls"), ORDER)
+
+
+def profile_report_json(spark, data_dir):
+    from tabprobe.sources.report import profile_report
+
+    return profile_report(calls(spark, data_dir), ORDER)

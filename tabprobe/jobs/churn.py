@@ -115,3 +115,11 @@ def churn_rate_by_segment(spark, data_dir):
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col(TARGET) == 1).alias("churned"),
     ).withColumn("rate", F.col("churned") / F.col("n"))
+
+
+def analyze_churn_dataset(spark, data_dir):
+    from tabprobe.jobs.streams import _run_dir
+    from tabprobe.jobs.tables import read_table
+    from tabprobe.plans.pipeline import analyze_dataset
+
+    return analyze_dataset(read_table(spark, data_dir, TABLE), TARGET, exited(), _run_dir(spark, "analysis/churn_accounts"), ["CustomerId"])
