@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tabprobe.jobs.tables import read_table
 from tabprobe.operators import messages as M
 from tabprobe.plans import replies as R
+from tabprobe.session import materialize
 from tabprobe.sources import delimited as D
 from tabprobe.sources import dictionaries as DD
 
@@ -105,8 +106,11 @@ def load_data_dictionaries(spark, data_dir):
     return DD.read_dictionaries(files(spark, data_dir))
 
 
-def ingest_summary(spark, data_dir):
-    return D.ingest_summary(files(spark, data_dir))
+def ingest_shared_csv_uploads(spark, data_dir):
+    """Ingest every shared dataset file into a fresh run folder; return the summary."""
+    from tabprobe.jobs.streams import _run_dir
+
+    return D.ingest(files(spark, data_dir), _run_dir(spark, "ingest/shared_files"))
 
 
 def upload_profiles_from_files(spark, data_dir):
@@ -117,3 +121,52 @@ def label_chart_columns(spark, data_dir):
     f = files(spark, data_dir)
     pairs = pair_dataset_dictionary(spark, data_dir)
     return DD.label_columns(pairs, D.header_columns(f), DD.read_dictionaries(f))
+
+
+def upload_cells(spark, data_dir):
+    from tabprobe.plans import uploads as U
+
+    return materialize(U.upload_cells(D.typed_cells(files(spark, data_dir))))
+
+
+# ---------------------------------------------------------------------------- planned charts of uploads
+
+
+def chart_data_for_plan(spark, data_dir):
+    from tabprobe.plans import uploads as U
+
+    f = files(spark, data_dir)
+    pairs = pair_dataset_dictionary(spark, data_dir)
+    plans = R.resolve_plans(parsed_replies(spark, data_dir))
+    cells = upload_cells(spark, data_dir)
+    return U.plan_charts(cells, U.planned_features(plans, pairs))
+
+
+def analyze_shared_uploads(spark, data_dir):
+    """Per paired upload: its shape, its plan's origin and target, and how many charts
+    and chart rows the plan produced; the chart statistics are written under the
+    session's checkpoint folder."""
+    from tabprobe.jobs.streams import _run_dir
+    from tabprobe.plans import uploads as U
+
+    f = files(spark, data_dir)
+    pairs = pair_dataset_dictionary(spark, data_dir)
+    plans = R.resolve_plans(parsed_replies(spark, data_dir))
+    summary = D.ingest_summary(f)
+    cells = upload_cells(spark, data_dir)
+    charts = U.plan_charts(cells, U.planned_features(plans, pairs))
+    run = _run_dir(spark, "analysis/shared_uploads")
+    charts.write.partitionBy("file_id").parquet(f"{run}/charts")
+    per = spark.read.parquet(f"{run}/charts").groupBy("message_id").agg(
+        F.countDistinct("chart_id").alias("n_charts"), F.count(F.lit(1)).alias("n_chart_rows")
+    )
+    return (
+        pairs.join(summary.withColumnRenamed("file_id", "dataset_file_id"), "dataset_file_id", "left")
+        .join(plans.withColumnRenamed("request_id", "message_id"), "message_id", "left")
+        .join(per, "message_id", "left")
+        .select(
+            "message_id", "dataset_file_id", "dictionary_file_id", "delimiter", "n_columns", "n_rows", "n_bad_rows",
+            F.coalesce("origin", F.lit("fallback")).alias("origin"), F.coalesce("target_col", F.lit("y")).alias("target_col"),
+            F.coalesce("n_charts", F.lit(0)).alias("n_charts"), F.coalesce("n_chart_rows", F.lit(0)).alias("n_chart_rows"),
+        )
+    )

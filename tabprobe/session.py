@@ -37,3 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+
+    Used where one expensive intermediate (for example parsed file cells) feeds several
+    branches of a plan: it is computed once, and a lost executor re-reads it from shared
+    storage instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
