@@ -249,3 +249,28 @@ def profile_report_json(spark, data_dir):
     from tabprobe.sources.report import profile_report
 
     return profile_report(calls(spark, data_dir), ORDER)
+
+
+def caption_charts(spark, data_dir):
+    """Captions for the charts of both analyses: the call records and the churn table."""
+    from tabprobe.jobs import churn
+    from tabprobe.plans.narrative import captions
+
+    a = captions(calls(spark, data_dir), TARGET, y_num(), TABLE)
+    b = captions(churn.accounts(spark, data_dir), churn.TARGET, churn.exited(), churn.TABLE)
+    return a.unionByName(b)
+
+
+def write_insight_narrative(spark, data_dir):
+    """The narrative of the call records; the dictionary shared for them (the shared
+    dictionary whose fields match most of the table's columns) adds its coverage."""
+    from tabprobe.plans.narrative import narrative
+    from tabprobe.sources.dictionaries import read_dictionaries
+
+    df = calls(spark, data_dir)
+    entries = read_dictionaries(read_table(spark, data_dir, "shared_files"))
+    cols = spark.createDataFrame([(c,) for c in df.columns], "field string")
+    matched = entries.join(F.broadcast(cols), "field").groupBy("file_id").agg(F.countDistinct("field").alias("_m"))
+    best = matched.orderBy(F.col("_m").desc(), "file_id").limit(1)
+    labels = entries.join(best.select("file_id"), "file_id").join(F.broadcast(cols), "field").select("field").distinct()
+    return narrative(df, TARGET, y_num(), THRESHOLDS, SEGMENT_ATTRIBUTES, labels)

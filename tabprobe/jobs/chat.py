@@ -170,3 +170,13 @@ def analyze_shared_uploads(spark, data_dir):
             F.coalesce("n_charts", F.lit(0)).alias("n_charts"), F.coalesce("n_chart_rows", F.lit(0)).alias("n_chart_rows"),
         )
     )
+
+
+def guess_target_column(spark, data_dir):
+    from tabprobe.plans.narrative import guess_targets
+
+    f = files(spark, data_dir)
+    pairs = pair_dataset_dictionary(spark, data_dir).select("message_id", "dataset_file_id", "dictionary_file_id")
+    lines = D.parsed_lines(f)
+    cols = D.header_columns(f, lines)
+    return guess_targets(cols, DD.read_dictionaries(f), D.upload_profiles(f), pairs)
