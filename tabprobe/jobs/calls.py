@@ -239,10 +239,10 @@ def profile_current_calls(spark, data_dir):
 
 
 def analyze_calls_dataset(spark, data_dir):
-    from tabprobe.jobs.streams import _run_dir
+    from tabprobe.jobs.streams import run_dir
     from tabprobe.plans.pipeline import analyze_dataset
 
-    return analyze_dataset(read_table(spark, data_dir, TABLE), TARGET, y_num(), _run_dir(spark, "analysis/bank_calls"), ORDER)
+    return analyze_dataset(read_table(spark, data_dir, TABLE), TARGET, y_num(), run_dir(spark, "analysis/bank_calls"), ORDER)
 
 
 def profile_report_json(spark, data_dir):

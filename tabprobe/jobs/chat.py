@@ -108,9 +108,9 @@ def load_data_dictionaries(spark, data_dir):
 
 def ingest_shared_csv_uploads(spark, data_dir):
     """Ingest every shared dataset file into a fresh run folder; return the summary."""
-    from tabprobe.jobs.streams import _run_dir
+    from tabprobe.jobs.streams import run_dir
 
-    return D.ingest(files(spark, data_dir), _run_dir(spark, "ingest/shared_files"))
+    return D.ingest(files(spark, data_dir), run_dir(spark, "ingest/shared_files"))
 
 
 def upload_profiles_from_files(spark, data_dir):
@@ -146,7 +146,7 @@ def analyze_shared_uploads(spark, data_dir):
     """Per paired upload: its shape, its plan's origin and target, and how many charts
     and chart rows the plan produced; the chart statistics are written under the
     session's checkpoint folder."""
-    from tabprobe.jobs.streams import _run_dir
+    from tabprobe.jobs.streams import run_dir
     from tabprobe.plans import uploads as U
 
     f = files(spark, data_dir)
@@ -155,7 +155,7 @@ def analyze_shared_uploads(spark, data_dir):
     summary = D.ingest_summary(f)
     cells = upload_cells(spark, data_dir)
     charts = U.plan_charts(cells, U.planned_features(plans, pairs))
-    run = _run_dir(spark, "analysis/shared_uploads")
+    run = run_dir(spark, "analysis/shared_uploads")
     charts.write.partitionBy("file_id").parquet(f"{run}/charts")
     per = spark.read.parquet(f"{run}/charts").groupBy("message_id").agg(
         F.countDistinct("chart_id").alias("n_charts"), F.count(F.lit(1)).alias("n_chart_rows")

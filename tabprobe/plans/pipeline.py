@@ -30,7 +30,7 @@ def _c(n):
     return F.col(quote(n))
 
 
-def new_run_dir(out_root: str) -> str:
+def newrun_dir(out_root: str) -> str:
     """A run folder whose name sorts by start time."""
     return f"{out_root.rstrip('/')}/run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
@@ -114,7 +114,7 @@ def analyze_dataset(
     """
     spark = raw.sparkSession
     df = normalize_nulls(raw)
-    run = new_run_dir(out_root)
+    run = newrun_dir(out_root)
     profile_report(df, order_by).write.text(f"{run}/report")
     ranked = I.rank_features(df, target, target_num, k).collect()
     order = [r["column_name"] for r in sorted(ranked, key=lambda r: r["rank"])]
