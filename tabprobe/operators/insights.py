@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprobe.functions.nulls import quote
-from tabprobe.operators.profile import _cell_counts, column_list, long_numeric, value_table
+from tabprobe.operators.profile import _cell_counts, long_numeric, value_table
 from tabprobe.operators.quantiles import quantiles
 
 
