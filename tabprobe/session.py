@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabprobe") -> SparkSession:
@@ -24,27 +25,39 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabpr
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate data: the context's own checkpoint folder if it has
+    one, else the one named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage. Only when it is unset
-    (a local run or a test) is a fresh local folder created and recorded in the
-    session, so that later calls in the same session agree.
+    On a cluster one of the two must be set, to storage that all executors share; without it
+    this raises. Only a local session gets a fresh temporary folder, recorded in the session
+    so that later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tabprobe-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder, cutting its lineage.
 
-    Used where one expensive intermediate (for example parsed file cells) feeds several
-    branches of a plan: it is computed once, and a lost executor re-reads it from shared
-    storage instead of recomputing it.
+    Used where one expensive intermediate feeds several branches of a plan: a lost executor
+    re-reads it from shared storage instead of recomputing it.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Like ``materialize``, but as compressed column files: for wide or large intermediates
+    of which later steps read only some columns."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
