@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprobe.jobs.tables import read_table
-from tabprobe.llm.words import mix
+from tabprobe.llm.rows import in_small_batches
 
 Q = 12
 #: Edits allowed, as a share of a passage's characters.
@@ -173,7 +173,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT
     too short to tell anything and are skipped, like nulls. A benchmark too large to be sent
     out whole is searched for in blocks, one pass over the documents for each.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     schema = "doc_id long, item_id long, start long, end long, edits int"
     found = spark.createDataFrame([], schema)
     for ids, texts in _blocks(benchmark):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprobe.jobs.tables import read_table
-from tabprobe.llm.rows import packed, unpacked
+from tabprobe.llm.rows import in_small_batches, packed, unpacked
 
 BUCKETS = 1 << 14
 #: Languages the model may tell apart: with BUCKETS it bounds the broadcast at 64 MB.
@@ -87,7 +87,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     Every language weighs the same beforehand, so a rare one isn't suppressed.
     """
     rows = (
-        labelled.select("text", "lang").where("text is not null and lang is not null")
+        in_small_batches(labelled).select("text", "lang").where("text is not null and lang is not null")
         .mapInPandas(_count, "lang string, bucket int, n long")
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     )
@@ -137,7 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     def predict(texts: pd.Series) -> pd.DataFrame:
         return score_texts(texts.tolist(), shared.value)
 
-    rows = packed(docs).withColumn("guess", predict(F.col("row").getField(text)))
+    rows = packed(in_small_batches(docs)).withColumn("guess", predict(F.col("row").getField(text)))
     return unpacked(rows, docs.columns, {"lang_pred": F.col("guess.lang_pred"), "score": F.col("guess.score")})
 
 

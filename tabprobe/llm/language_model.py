@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tabprobe.jobs.tables import read_table
 from tabprobe.llm.language import held_out
+from tabprobe.llm.rows import in_small_batches
 from tabprobe.llm.words import chunks, word_hashes
 from tabprobe.session import stored
 
@@ -147,7 +148,7 @@ def _add_runs(model: Automaton, starts: np.ndarray, lasts: np.ndarray, shorter:
 def train_automaton(docs: DataFrame, counts: DataFrame) -> Automaton:
     """Build the model from ``docs`` (text) and their word counts (word, n)."""
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= WORD_SHARE * tokens).toPandas()
+    frequent = counts.where(F.col("n") >= WORD_SHARE * tokens).toArrow().to_pandas()
     hashes = frequent["word"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
     seen = frequent["n"].to_numpy(dtype=np.int64)[order]
@@ -156,7 +157,7 @@ def train_automaton(docs: DataFrame, counts: DataFrame) -> Automaton:
     # the state of a single word is its number plus one
     model.fail += [0] * len(seen)
     model.backoff += [0.0] * len(seen)
-    keep = lambda runs: runs.where(F.col("n") >= RUN_SHARE * tokens).orderBy("run").toPandas()
+    keep = lambda runs: runs.where(F.col("n") >= RUN_SHARE * tokens).orderBy("run").toArrow().to_pandas()
     if not len(seen):
         return model
     pairs = keep(_count_runs(docs, model, None, 2))
@@ -186,7 +187,7 @@ def score_documents(docs: DataFrame, training) -> DataFrame:
     from word counts alone) and score (from the automaton). Scores of an untrained model are 0.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = docs.select(
+    dealt = in_small_batches(docs).select(
         "doc_id", "text", F.coalesce(training, F.lit(False)).alias("train"),
         F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1)).alias("block"),
     )

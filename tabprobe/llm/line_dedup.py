@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprobe.jobs.tables import read_table
-from tabprobe.llm.rows import packed, unpacked
+from tabprobe.llm.rows import in_small_batches, packed, unpacked
 from tabprobe.session import stored
 
 BLANKS = " \t\n\x0b\f\r"
@@ -59,7 +59,7 @@ def references(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             ]
             yield pd.DataFrame(rows, columns=["key_hi", "key_lo", "doc_id"]).astype("int64")
 
-    return docs.select("doc_id", "text").mapInPandas(keys, _REFERENCE)
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(keys, _REFERENCE)
 
 
 def count_references(refs: DataFrame) -> DataFrame:

@@ -11,28 +11,27 @@ these sums, so no state is kept between steps and a lost executor costs nothing
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprobe.jobs.tables import read_table
-from tabprobe.llm.rows import packed, unpacked
+from tabprobe.llm.rows import in_small_batches, packed, unpacked
+from tabprobe.llm.words import PUNCTUATION, SPACES, chunks, word_hashes
 from tabprobe.session import stored
 
 #: Shares of the tokens that each domain of documents should have.
 TARGETS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
-MAX_DOMAINS = 100
-#: Whether each word occurs in a text, hashed to so many features.
-FEATURES_SIZE = 1 << 16
-MAX_STEPS = 60
+#: Words are hashed to two to this power of features. Those whose chi-squared statistic is lower
+#: than the least tell nothing about domains and are ignored.
+FEATURE_BITS = 17
+MIN_CHI_SQUARED = 30.0
+MAX_STEPS = 40
 #: Largest difference from a target share at which the fit ends; also if a step changes a tenth of it.
 TOLERANCE = 1e-3
-FEATURES = dict(inputCol="words", outputCol="features", numFeatures=FEATURES_SIZE, binary=True)
 
 
 def rates_after(shares: np.ndarray, history: list[np.ndarray], step: float) -> tuple[np.ndarray, np.ndarray]:
@@ -45,34 +44,77 @@ def rates_after(shares: np.ndarray, history: list[np.ndarray], step: float) -> t
     return rate, point
 
 
-def classifier(labelled: DataFrame):
-    """A multinomial logistic regression of ``domain`` on the words and punctuation of ``text``."""
-    names = [r["domain"] for r in labelled.select("domain").distinct().orderBy("domain").limit(MAX_DOMAINS + 1).collect()]
-    if len(names) > MAX_DOMAINS:
-        raise ValueError(f"more than {MAX_DOMAINS} domains")
-    if len(names) < 2:
-        return names, None
-    number = F.array_position(F.array(*map(F.lit, names)), F.col("domain")).cast("double") - 1
-    rows = HashingTF(**FEATURES).transform(with_words(labelled)).select("features", number.alias("label"))
-    return names, LogisticRegression(family="multinomial", regParam=0.01, maxIter=25).fit(rows)
-
-
-def with_words(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``words``: lower-case words, and runs of other characters, of the text."""
-    spaced = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"([^\p{L}\p{N}\s]+)", " $1 ")
-    return docs.withColumn("words", F.filter(F.split(spaced, r"\s+"), lambda w: w != ""))
-
-
-def with_memberships(docs: DataFrame, names: Sequence[str], model) -> DataFrame:
+def _features(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of each text as (text, feature): its words, with and without the
+    punctuation at them."""
+    pairs = []
+    for between in (SPACES, PUNCTUATION):
+        hashes, offsets = word_hashes(part, between)
+        pairs.append(np.repeat(np.arange(len(part)), np.diff(offsets)) << FEATURE_BITS | (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64))
+    found = np.unique(np.concatenate(pairs))
+    return found >> FEATURE_BITS, found & ((1 << FEATURE_BITS) - 1)
+
+
+@dataclass(frozen=True)
+class DomainModel:
+    """Naive Bayes on whether a text has each of the features that tell domains apart."""
+
+    domains: list[str]
+    base: np.ndarray  # log-probability of each domain for a text without any feature
+    gains: np.ndarray  # what each feature adds to it
+
+    def memberships(self, texts: Sequence[str | None]) -> np.ndarray:
+        sums = np.tile(self.base, (len(texts), 1))
+        for start, part in chunks(texts):
+            text, feature = _features(part)
+            for j in range(len(self.base)):
+                sums[start : start + len(part), j] += np.bincount(text, self.gains[feature, j], minlength=len(part))
+        likely = np.exp(sums - sums.max(axis=1, keepdims=True))
+        return likely / likely.sum(axis=1, keepdims=True)
+
+
+def learn_domains(labelled: DataFrame) -> DomainModel:
+    """Learn from all of ``labelled`` (text, domain). Without rows there is one nameless domain."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for domain, rows in batch.groupby("domain"):
+                total = totals.setdefault(domain, np.zeros((1 << FEATURE_BITS) + 1, dtype=np.int64))
+                total[-1] += len(rows)
+                for _, part in chunks(rows["text"].tolist()):
+                    total[:-1] += np.bincount(_features(part)[1], minlength=1 << FEATURE_BITS)
+        for domain, total in totals.items():
+            seen = np.flatnonzero(total)
+            yield pd.DataFrame({"domain": domain, "feature": seen, "n": total[seen]})
+
+    counts = in_small_batches(labelled).select("text", "domain").mapInPandas(count, "domain string, feature int, n long")
+    counts = counts.groupBy("domain", "feature").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    domains = sorted(counts["domain"].unique())
+    if not domains:
+        return DomainModel([""], np.zeros(1), np.zeros((1 << FEATURE_BITS, 1)))
+    held = np.zeros(((1 << FEATURE_BITS) + 1, len(domains)))
+    held[counts["feature"], np.searchsorted(domains, counts["domain"])] = counts["n"]
+    held, texts = held[:-1], held[-1]
+    # chi-squared: how far a feature's texts are from being spread over the domains like all texts
+    expected = held.sum(axis=1, keepdims=True) * texts / texts.sum()
+    telling = ((held - expected) ** 2 / np.maximum(expected, 1e-9)).sum(axis=1) > MIN_CHI_SQUARED
+    share = np.where(telling[:, None], (held + 0.5) / (texts + 1), 1.0)
+    # features that a text lacks say more about its length than about its domain and don't count
+    return DomainModel(domains, np.log(texts / texts.sum()), np.log(share))
+
+
+def with_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     """The packed ``row`` of ``docs``, ``n_tokens`` (words) and ``membership``, its probability of
     each domain."""
-    found = with_words(packed(docs).withColumn("text", F.col("row.text")))
-    if model is None:
-        found = found.withColumn("membership", F.array(F.lit(1.0)))
-    else:
-        model.setProbabilityCol("likely").setPredictionCol("").setRawPredictionCol("")
-        found = model.transform(HashingTF(**FEATURES).transform(found)).withColumn("membership", vector_to_array("likely"))
-    return found.select("row", F.size("words").cast("long").alias("n_tokens"), "membership")
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("n_tokens long, membership array<double>")
+    def classify(texts: pd.Series) -> pd.DataFrame:
+        words = [len(t.encode("utf-8", "replace").split()) if isinstance(t, str) else 0 for t in texts]
+        return pd.DataFrame({"n_tokens": words, "membership": list(sent.value.memberships(texts.tolist()))})
+
+    return packed(in_small_batches(docs)).withColumn("found", classify("row.text")).select("row", "found.*")
 
 
 def fit_rates(members: DataFrame, targets: np.ndarray, max_steps: int = MAX_STEPS, tolerance: float = TOLERANCE) -> tuple[list[np.ndarray], float]:
@@ -126,10 +168,11 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
     fixed by doc_id. Without any labelled document every rate is 1 and the domain is null.
     """
     labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "domain"), "doc_id").where(F.col("domain").isin(*targets))
-    names, model = classifier(labelled)
-    members = stored(with_memberships(docs, names, model), "memberships")
-    wanted = np.array([targets[n] for n in names] if names else [1.0])
-    history, step = fit_rates(members, wanted)
+    model = learn_domains(labelled)
+    members = stored(with_memberships(docs, model), "memberships")
+    wanted = np.array([targets.get(name, 1.0) for name in model.domains])
+    # every step reads these two columns, so they get a small table of their own
+    history, step = fit_rates(stored(members.select("n_tokens", "membership"), "shares"), wanted)
     sent = docs.sparkSession.sparkContext.broadcast(history)
 
     @F.pandas_udf("double")
@@ -137,7 +180,7 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
         return pd.Series(rates_after(np.array(membership.tolist()).reshape(len(membership), -1), sent.value, step)[0])
 
     likeliest = F.array_position("membership", F.array_max("membership")).cast("int")
-    domain = F.element_at(F.array(*map(F.lit, names)), likeliest) if names else F.lit(None).cast("string")
+    domain = F.nullif(F.element_at(F.array(*map(F.lit, model.domains)), likeliest), F.lit(""))
     part = F.pmod(F.xxhash64("row.doc_id"), F.lit(1 << 32)) / float(1 << 32)
     rated = members.withColumn("rate", rate("membership"))
     return unpacked(rated, docs.columns, {

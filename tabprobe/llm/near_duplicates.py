@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tabprobe.jobs.tables import read_table
 from tabprobe.llm.groups import connected_groups
+from tabprobe.llm.rows import in_small_batches
 from tabprobe.llm.words import chunks, mix, shingle_hashes, word_hashes
 from tabprobe.session import stored
 
@@ -140,7 +141,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     shorter text counts as one shingle; one without words, or null, is linked with nothing.
     component_id is the smallest doc_id that can be reached by links.
     """
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs).select("doc_id", "text")
     sketches = stored(sketch_documents(docs, width), "sketches")
     digest = ["digest_a", "digest_b", "n_shingles"]
     copies = stored(sketches.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first")), "distinct-sets")

@@ -1,4 +1,4 @@
-"""Add results to a table whatever its other columns are called.
+"""Add results to a table whatever its other columns are called, and send its rows to Python.
 
 The table's row is packed into one column while an operator works beside it, so the operator's
 own helper columns can't clash with the table's.
@@ -10,6 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting what a Python function gets of it at once to 4 MB.
+
+    Texts differ in length by a factor of thousands, so a number of rows bounds no memory. A
+    session that has set a limit of its own keeps it.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_BYTES) == "67108864b":
+        conf.set(_BATCH_BYTES, str(4 << 20))
+    return df
+
+
 def packed(df: DataFrame) -> DataFrame:
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
 

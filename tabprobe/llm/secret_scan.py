@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprobe.jobs.tables import read_table
+from tabprobe.llm.rows import in_small_batches, packed, unpacked
 
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -97,7 +98,7 @@ def find_secrets(docs: DataFrame, vocabulary: str | None = None, text: str = "te
         encoding = _encoding(ranks.value)
         return pd.Series([[{"start": a, "end": b, "kind": k} for a, b, k in find_spans(t, encoding)] for t in texts])
 
-    return docs.withColumn("secrets", scan(F.col(text)))
+    return unpacked(packed(in_small_batches(docs)), docs.columns, {"secrets": scan(F.col("row").getField(text))})
 
 
 def joined(spans) -> F.Column:

@@ -18,8 +18,10 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[32, 9, 10, 11, 12, 13]] = True
+#: Also splits at every ASCII character that is no letter or digit.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -54,11 +56,11 @@ def chunks(texts: Sequence[str | None], most: int = CHUNK_BYTES) -> Iterator[tup
         yield start, part
 
 
-def word_hashes(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(part: list[bytes], between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, in order, and the offsets at which each text's words begin
-    (one more than there are texts)."""
+    (one more than there are texts). ``between`` marks the bytes that separate words."""
     data = np.frombuffer(b"\n".join(part) + b"\n", dtype=np.uint8)
-    space = _IS_SPACE[data]
+    space = between[data]
     change = np.flatnonzero(space[1:] != space[:-1]) + 1
     edges = change if space[0] else np.concatenate([[0], change])
     starts, ends = edges[0::2], edges[1::2]
