@@ -25,10 +25,12 @@ from tabprobe.session import stored
 
 #: Shares of the tokens that each domain of documents should have.
 TARGETS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
-#: Words are hashed to two to this power of features. Those whose chi-squared statistic is lower
-#: than the least tell nothing about domains and are ignored.
+#: Words are hashed to two to this power of features. A feature counts if at least this share of
+#: some domain's texts has it, and so many times the share of all texts. Words that only a group
+#: of copies shares, or that are a little more common in one domain, would add up to noise.
 FEATURE_BITS = 17
-MIN_CHI_SQUARED = 30.0
+MIN_SHARE = 0.05
+MIN_LIFT = 3.0
 MAX_STEPS = 40
 #: Largest difference from a target share at which the fit ends; also if a step changes a tenth of it.
 TOLERANCE = 1e-3
@@ -96,12 +98,12 @@ def learn_domains(labelled: DataFrame) -> DomainModel:
     held = np.zeros(((1 << FEATURE_BITS) + 1, len(domains)))
     held[counts["feature"], np.searchsorted(domains, counts["domain"])] = counts["n"]
     held, texts = held[:-1], held[-1]
-    # chi-squared: how far a feature's texts are from being spread over the domains like all texts
-    expected = held.sum(axis=1, keepdims=True) * texts / texts.sum()
-    telling = ((held - expected) ** 2 / np.maximum(expected, 1e-9)).sum(axis=1) > MIN_CHI_SQUARED
-    share = np.where(telling[:, None], (held + 0.5) / (texts + 1), 1.0)
-    # features that a text lacks say more about its length than about its domain and don't count
-    return DomainModel(domains, np.log(texts / texts.sum()), np.log(share))
+    smoothed = (held + 0.5) / (texts + 1)
+    common = (held.sum(axis=1, keepdims=True) + 0.5) / (texts.sum() + 1)
+    telling = ((smoothed >= MIN_SHARE) & (smoothed >= MIN_LIFT * common)).any(axis=1)
+    share = np.where(telling[:, None], smoothed, 0.5)
+    base = np.log(texts / texts.sum()) + np.log(1 - share[telling]).sum(axis=0)
+    return DomainModel(domains, base, np.log(share / (1 - share)))
 
 
 def with_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
