@@ -196,6 +196,11 @@ def data_size(df: DataFrame) -> DataFrame:
     )
 
 
+def _no_rows(operator, df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The empty result, with its usual columns, of a table without numeric columns."""
+    return operator(df.withColumn("_none", F.lit(None).cast("double")), ["_none"], by).where(F.lit(False))
+
+
 def describe_numeric(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -204,6 +209,8 @@ def describe_numeric(
 ) -> DataFrame:
     """by..., column_name, n, mean, std, min, q1, median, q3, max over non-null values."""
     columns = numeric_columns(df, columns)
+    if not columns:
+        return _no_rows(describe_numeric, df, by)
     mom = moments(df, columns, by)
     keys = list(by) + ["column_name"]
     qs = quantiles(long_numeric(df, columns, by), keys, QUARTILES, exact=exact)
@@ -225,6 +232,8 @@ def describe_numeric(
 def skewness(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """by..., column_name, skew (adjusted Fisher-Pearson, unrounded)."""
     columns = numeric_columns(df, columns)
+    if not columns:
+        return _no_rows(skewness, df, by)
     return moments(df, columns, by).select(*_keys(by), "column_name", "skew")
 
 
@@ -293,6 +302,8 @@ def outlier_summary(
     non-null count; max_z_score is the largest signed score, (max - mean) / std.
     """
     columns = numeric_columns(df, columns)
+    if not columns:
+        return _no_rows(outlier_summary, df, by)
     keys = list(by) + ["column_name"]
     long = long_numeric(df, columns, by)
     mom = moments(df, columns, by)

@@ -84,9 +84,10 @@ def captions(df: DataFrame, target: str, target_num: Column, dataset: str, k: in
     return out.select(F.lit(dataset).alias("dataset"), "chart_id", "caption")
 
 
-def narrative(df: DataFrame, target: str, target_num: Column, thresholds: dict, segment_columns, labels: DataFrame | None = None) -> DataFrame:
+def narrative(df: DataFrame, target: str, target_num: Column, thresholds: dict, segment_columns, labels: DataFrame | None = None, min_segment: int = 1) -> DataFrame:
     """section, text: what the data is, who converts, thresholds, data issues and
-    opportunities, each one sentence group quoting computed figures."""
+    opportunities, each one sentence group quoting computed figures. Segments of fewer than
+    ``min_segment`` rows with a known outcome aren't named as likely to convert."""
     base = df.agg(
         F.count(F.lit(1)).alias("n"), F.avg(target_num.cast("double")).alias("rate"),
         F.count(target_num).alias("n_target"),
@@ -99,7 +100,7 @@ def narrative(df: DataFrame, target: str, target_num: Column, thresholds: dict,
         base = P.attach_row(base, labels.agg(F.count(F.lit(1)).alias("_d")))
         text = F.concat(text, F.format_string(" The data dictionary describes %s of its columns.", F.col("_d")))
     what = base.select(F.lit(1).alias("o"), F.lit("dataset").alias("section"), text.alias("text"))
-    seg = I.extreme_segments(C.target_rate_by_category(df, segment_columns, target_num).where(F.col("n") >= 30), 1)
+    seg = I.extreme_segments(C.target_rate_by_category(df, segment_columns, target_num).where(F.col("n") >= min_segment), 1)
     who = seg.where(F.col("side") == "high").orderBy(F.col("rate").desc(), "column_name").limit(3).agg(
         F.concat(F.lit("Most likely to convert: "), F.concat_ws("; ", F.collect_list(F.format_string(
             "%s=%s (%s, n=%s)", F.col("column_name"), F.col("value"), _pct(F.col("rate")), F.col("n"))))).alias("text")
