@@ -26,7 +26,7 @@ from tabprobe.session import stored
 #: Shares of the tokens that each domain of documents should have.
 TARGETS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
 #: Words are hashed to two to this power of features. A feature counts if at least this share of
-#: some domain's texts has it, and so many times the share of all texts. Words that only a group
+#: some domain's texts has it, and so many times the share of all other texts. Words that only a group
 #: of copies shares, or that are a little more common in one domain, would add up to noise.
 FEATURE_BITS = 17
 MIN_SHARE = 0.05
@@ -99,8 +99,8 @@ def learn_domains(labelled: DataFrame) -> DomainModel:
     held[counts["feature"], np.searchsorted(domains, counts["domain"])] = counts["n"]
     held, texts = held[:-1], held[-1]
     smoothed = (held + 0.5) / (texts + 1)
-    common = (held.sum(axis=1, keepdims=True) + 0.5) / (texts.sum() + 1)
-    telling = ((smoothed >= MIN_SHARE) & (smoothed >= MIN_LIFT * common)).any(axis=1)
+    elsewhere = (held.sum(axis=1, keepdims=True) - held + 0.5) / (texts.sum() - texts + 1)
+    telling = ((smoothed >= MIN_SHARE) & (smoothed >= MIN_LIFT * elsewhere)).any(axis=1)
     share = np.where(telling[:, None], smoothed, 0.5)
     base = np.log(texts / texts.sum()) + np.log(1 - share[telling]).sum(axis=0)
     return DomainModel(domains, base, np.log(share / (1 - share)))
