@@ -12,6 +12,7 @@ from tabprobe.operators import charts as C
 from tabprobe.operators import insights as I
 from tabprobe.operators import profile as P
 from tabprobe.operators import versions as V
+from tabprobe.sources import kept_tables
 
 TABLE = "bank_calls"
 TARGET = "y"
@@ -229,8 +230,11 @@ def duplicate_call_rows(spark, data_dir):
 
 
 def current_call_versions(spark, data_dir):
-    raw = read_table(spark, data_dir, TABLE)
-    return V.with_version_count(V.merge_versions(None, raw, "call_id", "loaded_at", "upload_id"))
+    """The current version of every call. The loaded rows are merged into the table kept from
+    earlier runs over the same folder, which stays as it is if they were merged before."""
+    path = kept_tables.folder(spark, "current_calls", data_dir)
+    merged = V.merge_versions(kept_tables.read_newest(spark, path), read_table(spark, data_dir, TABLE), "call_id", "loaded_at", "upload_id")
+    return V.with_version_count(kept_tables.replace(merged, path))
 
 
 def profile_current_calls(spark, data_dir):
@@ -239,10 +243,9 @@ def profile_current_calls(spark, data_dir):
 
 
 def analyze_calls_dataset(spark, data_dir):
-    from tabprobe.jobs.streams import run_dir
     from tabprobe.plans.pipeline import analyze_dataset
 
-    return analyze_dataset(read_table(spark, data_dir, TABLE), TARGET, y_num(), run_dir(spark, "analysis/bank_calls"), ORDER)
+    return analyze_dataset(read_table(spark, data_dir, TABLE), TARGET, y_num(), kept_tables.folder(spark, "analysis_bank_calls", data_dir), ORDER)
 
 
 def profile_report_json(spark, data_dir):

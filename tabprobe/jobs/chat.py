@@ -10,6 +10,7 @@ from tabprobe.plans import replies as R
 from tabprobe.session import materialize
 from tabprobe.sources import delimited as D
 from tabprobe.sources import dictionaries as DD
+from tabprobe.sources import kept_tables
 
 
 def messages(spark, data_dir):
@@ -22,7 +23,8 @@ def files(spark, data_dir):
 
 
 def dedupe_message_deliveries(spark, data_dir):
-    return messages(spark, data_dir)
+    """One row per message, kept as a table that each run replaces."""
+    return kept_tables.replace(messages(spark, data_dir), kept_tables.folder(spark, "messages", data_dir))
 
 
 def route_chat_messages(spark, data_dir):
@@ -79,7 +81,8 @@ def parse_model_replies(spark, data_dir):
 
 
 def resolve_analysis_plans(spark, data_dir):
-    return R.resolve_plans(parsed_replies(spark, data_dir))
+    """One plan per request, kept as a table that each run replaces."""
+    return kept_tables.replace(R.resolve_plans(parsed_replies(spark, data_dir)), kept_tables.folder(spark, "analysis_plans", data_dir))
 
 
 def reply_failure_rates(spark, data_dir):

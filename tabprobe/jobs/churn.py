@@ -118,8 +118,8 @@ def churn_rate_by_segment(spark, data_dir):
 
 
 def analyze_churn_dataset(spark, data_dir):
-    from tabprobe.jobs.streams import run_dir
     from tabprobe.jobs.tables import read_table
     from tabprobe.plans.pipeline import analyze_dataset
+    from tabprobe.sources import kept_tables
 
-    return analyze_dataset(read_table(spark, data_dir, TABLE), TARGET, exited(), run_dir(spark, "analysis/churn_accounts"), ["CustomerId"])
+    return analyze_dataset(read_table(spark, data_dir, TABLE), TARGET, exited(), kept_tables.folder(spark, "analysis_churn_accounts", data_dir), ["CustomerId"])

@@ -1,23 +1,22 @@
 """The whole analysis of a dataset with a target: clean, profile, screen and rank the
 features, compute every chart's statistics, and publish report, charts and manifest.
 
-Outputs go to a fresh run folder under the dataset's output folder, so a new analysis
-replaces the previous one for readers (they follow the newest run) without deleting
-anything; a failed run leaves no manifest and is never current.
+Outputs go to a new folder under the dataset's own. The manifest is written last, and readers
+take the newest folder that has one (:func:`current_analysis`), so a new analysis replaces the
+one before it and a failed run is never current.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprobe.functions.nulls import normalize_nulls, quote
 from tabprobe.operators import charts as C
 from tabprobe.operators import insights as I
+from tabprobe.sources import kept_tables
 from tabprobe.sources.report import profile_report
 
 CHART_SCHEMA = (
@@ -30,9 +29,9 @@ def _c(n):
     return F.col(quote(n))
 
 
-def new_run_dir(out_root: str) -> str:
-    """A run folder whose name sorts by start time."""
-    return f"{out_root.rstrip('/')}/run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+def current_analysis(spark: SparkSession, out_root: str) -> str | None:
+    """The folder of a dataset's newest finished analysis, with its report, charts and manifest."""
+    return kept_tables.newest_version(spark, out_root, "manifest")
 
 
 def chart_statistics(
@@ -114,7 +113,7 @@ def analyze_dataset(
     """
     spark = raw.sparkSession
     df = normalize_nulls(raw)
-    run = new_run_dir(out_root)
+    run = kept_tables.new_version(out_root)
     profile_report(df, order_by).write.text(f"{run}/report")
     ranked = I.rank_features(df, target, target_num, k).collect()
     order = [r["column_name"] for r in sorted(ranked, key=lambda r: r["rank"])]
