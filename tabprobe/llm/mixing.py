@@ -169,7 +169,9 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
     ``targets``, shares of the corpus's tokens; ``copies`` is a whole number with that mean,
     fixed by doc_id. Without any labelled document every rate is 1 and the domain is null.
     """
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "domain"), "doc_id").where(F.col("domain").isin(*targets))
+    # a merge join at every size: labels grow with the corpus, so sending them out whole wouldn't last
+    known = labels.select("doc_id", "domain").where(F.col("domain").isin(*targets)).hint("merge")
+    labelled = docs.select("doc_id", "text").join(known, "doc_id")
     model = learn_domains(labelled)
     members = stored(with_memberships(docs, model), "memberships")
     wanted = np.array([targets.get(name, 1.0) for name in model.domains])
