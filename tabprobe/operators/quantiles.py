@@ -6,24 +6,29 @@ pandas and NumPy.
 
 Exact quantiles never hold a whole group in one buffer. Spark's ``percentile`` keeps every
 distinct value of a group in one task, which does not survive a high-cardinality column at
-scale. Instead:
-
-1. one pass computes each group's size and a narrow bracket around every wanted rank from a
-   ``percentile_approx`` sketch (mergeable, partial-aggregated on the executors);
-2. one pass counts the values below and up to each bracket, which proves that the bracket
-   holds the wanted ranks; a bracket that fails the proof is widened to the whole group;
-3. one pass keeps only the values inside the brackets, counts them per distinct value and
-   walks them in order, so a task sorts about 6 / accuracy of its group, not all of it.
+scale. Instead, two passes over the input leave little to sort:
+
+1. the first computes a narrow bracket around every wanted rank from a ``percentile_approx``
+   sketch (mergeable, partially aggregated on the executors);
+2. the second counts each distinct value inside the brackets, about 6 / accuracy of the group
+   per quantile, and only the number of values between them.
+
+What is left is cut into equal parts of each bracket. Their counts say which part holds a wanted
+rank, and only that part's values are put in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabprobe.session import stored
+
 DEFAULT_ACCURACY = 20000
+#: Equal parts into which a bracket is cut; values outside all brackets count as one part more.
+PARTS = 1024
 
 
 def _maybe_broadcast(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,93 +75,80 @@ def approx_quantiles(
     )
 
 
+def _brackets(long_df: DataFrame, keys: Sequence[str], probs: Sequence[float], margin: float, accuracy: int) -> DataFrame:
+    """keys, ``lo`` and ``hi``: arrays with the values near the ranks ``margin`` around each of ``probs``."""
+    around = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    sketch = long_df.groupBy(*keys).agg(F.percentile_approx("value", around, accuracy).alias("b"))
+    return sketch.select(*keys, F.slice("b", 1, len(probs)).alias("lo"), F.slice("b", len(probs) + 1, len(probs)).alias("hi"))
+
+
+def _counted_values(long_df: DataFrame, brackets: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """keys, ``at``, ``part``, ``value`` and its count ``c``, which sort like the values themselves.
+
+    ``at`` is the number of brackets begun. Values outside all brackets are counted together,
+    as the last part and with a null value.
+    """
+    v = F.col("value")
+    begun = sum((v >= F.col("lo")[k]).cast("int") for k in range(width))
+    ended = sum((v > F.col("hi")[k]).cast("int") for k in range(width))
+    placed = join_on(long_df, brackets, keys).select(*keys, "value", "lo", "hi", begun.alias("at"), (begun > ended).alias("inside"))
+    lo, hi = F.get("lo", F.col("at") - 1), F.get("hi", F.col("at") - 1)
+    share = F.nanvl((v - lo) / F.nullif(hi - lo, F.lit(0.0)), F.lit(0.0))  # NaN where a bracket has no finite width
+    part = F.least(F.coalesce(F.floor(share * PARTS), F.lit(0)), F.lit(PARTS - 1)).cast("int")
+    return placed.select(
+        *keys, "at", F.when(F.col("inside"), part).otherwise(PARTS).alias("part"), F.when(F.col("inside"), v).alias("value")
+    ).groupBy(*keys, "at", "part", "value").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _ranks_within(ranks: Column) -> Column:
+    """Those of ``ranks`` that the row's ``c`` values after the first ``before`` hold."""
+    return F.filter(ranks, lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("c")))
+
+
 def exact_quantiles(
     long_df: DataFrame,
     keys: Sequence[str],
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """keys, n and ``q`` (array aligned with ``probs``), exact, with linear interpolation."""
-    keys = list(keys)
-    probs = [float(p) for p in probs]
-    m = len(probs)
-    eps = 3.0 / accuracy
-    v = F.col("value")
-    lo_p = [max(0.0, p - eps) for p in probs]
-    hi_p = [min(1.0, p + eps) for p in probs]
+    """keys, n and ``q`` (array aligned with ``probs``), exact, with linear interpolation.
 
-    sketch = long_df.groupBy(*keys).agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v, lo_p + hi_p, accuracy).alias("_b"),
-    )
-    pos = [F.lit(p) * (F.col("n") - 1) for p in probs]
-    brackets = sketch.select(
-        *keys,
-        "n",
-        F.array(*[F.col("_b")[j] for j in range(m)]).alias("lo"),
-        F.array(*[F.col("_b")[m + j] for j in range(m)]).alias("hi"),
-        F.array(*[F.floor(x) for x in pos]).alias("k0"),
-        F.array(*[F.ceil(x) for x in pos]).alias("k1"),
-        F.array(*[x - F.floor(x) for x in pos]).alias("frac"),
+    Both passes run at once; their results are stored. Should a rank ever lie outside its
+    bracket, the passes are repeated with wider ones.
+    """
+    keys = list(keys)
+    ordered = sorted({float(p) for p in probs})
+    position = {p: F.lit(p) * (F.col("n") - 1) for p in ordered}
+    wanted = F.array_distinct(F.array(*[end(x).cast("long") for x in position.values() for end in (F.floor, F.ceil)]))
+    margin = 3.0 / accuracy
+    while True:
+        # stored, so that the planner knows the brackets' true size when it chooses the join
+        brackets = stored(_brackets(long_df, keys, ordered, margin, accuracy), "quantile-brackets")
+        counted = stored(_counted_values(long_df, brackets, keys, len(ordered)), "quantile-values")
+        group = Window.partitionBy(*keys)
+        parts = (
+            counted.groupBy(*keys, "at", "part").agg(F.sum("c").alias("c"))
+            .withColumn("n", F.sum("c").over(group))
+            .withColumn("before", F.sum("c").over(group.orderBy("at", "part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("c"))
+            .withColumn("ranks", _ranks_within(wanted))
+            .where(F.size("ranks") > 0)
+        )
+        if margin >= 1 or parts.where(F.col("part") == PARTS).isEmpty():
+            break
+        margin *= 30
+    place = [*keys, "at", "part"]
+    values = join_on(counted, parts.select(*place, "n", "ranks", F.col("before").alias("first")), place)
+    upto = F.sum("c").over(Window.partitionBy(*place).orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    found = values.withColumn("before", F.col("first") + upto - F.col("c")).select(
+        *keys, "n", "value", F.explode(_ranks_within(F.col("ranks"))).alias("rank")
     )
+    at_rank = found.groupBy(*keys, "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at_rank"))
 
-    # Pass 2: prove each bracket holds its ranks, else widen it to the whole group.
-    joined = join_on(long_df, _maybe_broadcast(brackets, keys), keys)
-    counts = joined.groupBy(*keys).agg(
-        *[F.count_if(v < F.col("lo")[j]).alias(f"below{j}") for j in range(m)],
-        *[F.count_if(v <= F.col("hi")[j]).alias(f"upto{j}") for j in range(m)],
-    )
-    proven = join_on(brackets, counts, keys)
-    ok = [
-        (F.col(f"below{j}") <= F.col("k0")[j]) & (F.col(f"upto{j}") > F.col("k1")[j])
-        for j in range(m)
-    ]
-    final = proven.select(
-        *keys,
-        "n",
-        "k0",
-        "k1",
-        "frac",
-        F.array(*[F.when(ok[j], F.col("lo")[j]) for j in range(m)]).alias("lo"),
-        F.array(*[F.when(ok[j], F.col("hi")[j]) for j in range(m)]).alias("hi"),
-        F.array(*[F.when(ok[j], F.col(f"below{j}")).otherwise(F.lit(0)) for j in range(m)]).alias(
-            "below"
-        ),
-    )
+    def interpolated(x: Column) -> Column:
+        low, high = (F.col("at_rank")[end(x).cast("long")] for end in (F.floor, F.ceil))
+        return low + (high - low) * (x - F.floor(x))
 
-    # Pass 3: walk only the values inside the brackets, in order.
-    def inside(j):
-        lo = F.col("lo")[j]
-        hi = F.col("hi")[j]
-        return (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
-
-    slots = join_on(long_df, _maybe_broadcast(final, keys), keys).select(
-        *keys,
-        v,
-        F.explode(
-            F.filter(F.sequence(F.lit(0), F.lit(m - 1)), lambda j: inside(j))
-        ).alias("j"),
-    )
-    distinct = slots.groupBy(*keys, "j", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys, "j").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    walked = distinct.withColumn("cum", F.sum("c").over(w))
-    walked = join_on(walked, _maybe_broadcast(final, keys), keys)
-    jj = F.col("j")
-    r0 = F.col("k0")[jj] - F.col("below")[jj]
-    r1 = F.col("k1")[jj] - F.col("below")[jj]
-    start = F.col("cum") - F.col("c")
-    picked = walked.groupBy(*keys, "j").agg(
-        F.max(F.when((start <= r0) & (r0 < F.col("cum")), v)).alias("v0"),
-        F.max(F.when((start <= r1) & (r1 < F.col("cum")), v)).alias("v1"),
-        F.first(F.col("frac")[jj]).alias("fr"),
-    )
-    qv = F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("fr")
-    per_key = picked.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("j"), qv.alias("q")))).alias("_qs")
-    )
-    return join_on(brackets.select(*keys, "n"), per_key, keys, "left").select(
-        *keys, "n", F.transform("_qs", lambda s: s["q"]).alias("q")
-    )
+    return at_rank.select(*keys, "n", F.array(*[interpolated(position[float(p)]) for p in probs]).alias("q"))
 
 
 def quantiles(
