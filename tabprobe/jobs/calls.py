@@ -242,6 +242,12 @@ def profile_current_calls(spark, data_dir):
     return P.describe_numeric(current, MEASURES)
 
 
+def monthly_trends_calls(spark, data_dir):
+    """Monthly subscription rate and averages of the current calls, with the change from the month before."""
+    current = normalize_nulls(current_call_versions(spark, data_dir)).withColumn("outcome_rate", y_num())
+    return V.monthly_trends(current, "call_ts", ["outcome_rate", "age", "balance", "duration", "campaign", "previous"])
+
+
 def analyze_calls_dataset(spark, data_dir):
     from tabprobe.plans.pipeline import analyze_dataset
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tabprobe.jobs.tables import read_table
 from tabprobe.operators import messages as M
+from tabprobe.plans import defaults
 from tabprobe.plans import replies as R
 from tabprobe.session import materialize
 from tabprobe.sources import delimited as D
@@ -126,23 +127,52 @@ def label_chart_columns(spark, data_dir):
     return DD.label_columns(pairs, D.header_columns(f), DD.read_dictionaries(f))
 
 
-def upload_cells(spark, data_dir):
-    from tabprobe.plans import uploads as U
-
-    return materialize(U.upload_cells(D.typed_cells(files(spark, data_dir))))
+def match_lone_datasets(spark, data_dir):
+    """For each dataset that came without a dictionary, the shared one that describes it best."""
+    f = files(spark, data_dir)
+    lone = handle_chat_events(spark, data_dir).where(F.col("dataset_file_id").isNotNull() & F.col("dictionary_file_id").isNull())
+    return DD.match_dictionaries(lone.select("message_id", "dataset_file_id"), D.header_columns(f), DD.read_dictionaries(f))
 
 
 # ---------------------------------------------------------------------------- planned charts of uploads
 
 
-def chart_data_for_plan(spark, data_dir):
+def upload_plans(spark, data_dir, uploads, lines):
+    """The plan of each upload: the model's, else the default one."""
+    resolved = R.resolve_plans(parsed_replies(spark, data_dir))
+    return defaults.with_defaults(resolved, defaults.default_plans(uploads, files(spark, data_dir), lines))
+
+
+def paired_uploads(spark, data_dir):
+    return materialize(pair_dataset_dictionary(spark, data_dir).select("message_id", "dataset_file_id"))
+
+
+def default_plans_for_uploads(spark, data_dir):
+    """The plan that each paired upload falls back on: its six most telling columns."""
+    f = files(spark, data_dir)
+    return defaults.default_plans(paired_uploads(spark, data_dir), f, D.parsed_lines(f))
+
+
+def heatmap_for_uploads(spark, data_dir):
+    """Correlations among each paired upload's planned numerical features and its target."""
+    f, uploads = files(spark, data_dir), paired_uploads(spark, data_dir)
+    lines = D.parsed_lines(f)
+    return defaults.heatmaps(uploads, materialize(upload_plans(spark, data_dir, uploads, lines)), f, lines)
+
+
+def planned_charts(spark, data_dir, uploads, lines):
+    """The statistics of every planned chart of ``uploads``, heatmaps included."""
     from tabprobe.plans import uploads as U
 
     f = files(spark, data_dir)
-    pairs = pair_dataset_dictionary(spark, data_dir)
-    plans = R.resolve_plans(parsed_replies(spark, data_dir))
-    cells = upload_cells(spark, data_dir)
-    return U.plan_charts(cells, U.planned_features(plans, pairs))
+    plans = materialize(upload_plans(spark, data_dir, uploads, lines))
+    cells = materialize(U.upload_cells(D.typed_cells(f, lines)))
+    charts = U.plan_charts(cells, U.planned_features(plans, uploads))
+    return charts.unionByName(U.heatmap_charts(defaults.heatmaps(uploads, plans, f, lines), uploads))
+
+
+def chart_data_for_plan(spark, data_dir):
+    return planned_charts(spark, data_dir, paired_uploads(spark, data_dir), D.parsed_lines(files(spark, data_dir)))
 
 
 def analyze_shared_uploads(spark, data_dir):
@@ -150,14 +180,13 @@ def analyze_shared_uploads(spark, data_dir):
     and chart rows the plan produced; the chart statistics are written under the
     session's checkpoint folder."""
     from tabprobe.jobs.streams import run_dir
-    from tabprobe.plans import uploads as U
 
     f = files(spark, data_dir)
     pairs = pair_dataset_dictionary(spark, data_dir)
     plans = R.resolve_plans(parsed_replies(spark, data_dir))
-    summary = D.ingest_summary(f)
-    cells = upload_cells(spark, data_dir)
-    charts = U.plan_charts(cells, U.planned_features(plans, pairs))
+    lines = D.parsed_lines(f)
+    summary = D.ingest_summary(f, lines)
+    charts = planned_charts(spark, data_dir, paired_uploads(spark, data_dir), lines)
     run = run_dir(spark, "analysis/shared_uploads")
     charts.write.partitionBy("file_id").parquet(f"{run}/charts")
     per = spark.read.parquet(f"{run}/charts").groupBy("message_id").agg(

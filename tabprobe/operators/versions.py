@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprobe.functions.nulls import quote
@@ -98,3 +98,19 @@ def late_arrivals(df: DataFrame, upload: str, loaded: str, event_ts: str, late_d
 
 def keep_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[_c(c) for c in columns])
+
+
+def monthly_trends(df: DataFrame, time: str, measures: list[str]) -> DataFrame:
+    """month, metric, n, value, change: the mean of each measure in each UTC month of ``time``.
+
+    ``change`` is the difference from the calendar month directly before, null if that month
+    has no rows or either mean is null. Rows without a time are left out.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(time).cast("timestamp")) / 86400000000).cast("int"))
+    values = df.where(F.col(time).isNotNull()).select(F.trunc(day, "month").alias("month"), *[F.col(m).cast("double").alias(m) for m in measures])
+    means = values.unpivot(["month"], measures, "metric", "value").groupBy("month", "metric").agg(
+        F.count("value").alias("n"), F.avg("value").alias("value")
+    )
+    earlier = Window.partitionBy("metric").orderBy("month")
+    follows = F.lag("month").over(earlier) == F.add_months("month", -1)
+    return means.withColumn("change", F.when(follows, F.col("value") - F.lag("value").over(earlier)))

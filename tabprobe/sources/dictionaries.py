@@ -113,3 +113,30 @@ def label_columns(pairs: DataFrame, columns: DataFrame, entries: DataFrame) -> D
         F.coalesce(F.col("_desc"), F.col("column_name")).alias("label"),
         F.col("_desc").isNotNull().alias("from_dictionary"),
     )
+
+
+def match_dictionaries(datasets: DataFrame, columns: DataFrame, entries: DataFrame) -> DataFrame:
+    """``datasets`` (with dataset_file_id) with dictionary_file_id, n_columns and n_described.
+
+    The match is the dictionary whose fields include the most of the dataset's distinct column
+    names; ties go to the one with fewer distinct fields, then to the larger file_id. Without any
+    described column it is null. Datasets without columns are left out.
+
+    Files with the same names are compared once: most uploads repeat a few layouts.
+    """
+    layouts = columns.groupBy(F.col("file_id").alias("dataset_file_id")).agg(F.array_sort(F.collect_set("column_name")).alias("names"))
+    glossaries = entries.groupBy("file_id").agg(F.array_sort(F.collect_set("field")).alias("fields")).groupBy("fields").agg(
+        F.max("file_id").alias("dictionary_file_id")
+    )
+    wanted = layouts.join(datasets, "dataset_file_id")
+    shared = wanted.select("names").distinct().select("names", F.explode("names").alias("name")).join(
+        glossaries.select("dictionary_file_id", F.size("fields").alias("n_fields"), F.explode("fields").alias("name")), "name"
+    )
+    described = shared.groupBy("names", "dictionary_file_id", "n_fields").agg(F.count(F.lit(1)).cast("int").alias("n_described"))
+    best = described.groupBy("names").agg(
+        F.max(F.struct("n_described", (-F.col("n_fields")).alias("fewer"), "dictionary_file_id")).alias("best")
+    )
+    return wanted.join(best, "names", "left").select(
+        *datasets.columns, F.col("best.dictionary_file_id").alias("dictionary_file_id"),
+        F.size("names").alias("n_columns"), F.coalesce("best.n_described", F.lit(0)).alias("n_described"),
+    )
