@@ -6,7 +6,8 @@ import pytest
 
 from tabprobe.operators.versions import monthly_trends
 from tabprobe.plans.defaults import default_plans, heatmaps, with_defaults
-from tabprobe.sources.delimited import parsed_lines
+from tabprobe.plans.uploads import upload_cells
+from tabprobe.sources.delimited import parsed_lines, typed_cells
 from tabprobe.sources.dictionaries import match_dictionaries
 
 PLAN = "request_id long, origin string, target_col string, numerical_features array<string>, categorical_features array<string>"
@@ -56,3 +57,9 @@ def test_monthly_change_never_bridges_a_gap(spark):
     rows = [(dt.datetime(2024, m, d, 12), v) for m, d, v in days] + [(None, 100.0)]
     got = monthly_trends(spark.createDataFrame(rows, "at timestamp, size double"), "at", ["size"]).orderBy("month").collect()
     assert [(r.month.month, r.n, r.value, r.change) for r in got] == [(1, 2, 2.0, None), (2, 1, 5.0, 3.0), (4, 1, 9.0, None), (5, 0, None, None)]
+
+
+def test_numbers_count_in_columns_of_texts_and_decimals_have_a_text(spark):
+    files = spark.createDataFrame([(1, "a.csv", "csv", "age,rate\n30,1.5\nunknown,2\n")], "file_id long, name string, filetype string, content string")
+    cells = {(r.row_num, r.column_name): (r.num, r.text) for r in upload_cells(typed_cells(files)).collect()}
+    assert cells == {(1, "age"): (30.0, "30"), (2, "age"): (None, None), (1, "rate"): (1.5, "1.5"), (2, "rate"): (2.0, "2.0")}
