@@ -12,6 +12,7 @@ from tabprobe.operators import charts as C
 from tabprobe.operators import insights as I
 from tabprobe.operators import profile as P
 from tabprobe.operators import versions as V
+from tabprobe.operators.drivers import outcome_drivers
 from tabprobe.sources import kept_tables
 
 TABLE = "bank_calls"
@@ -248,6 +249,14 @@ def monthly_trends_calls(spark, data_dir):
     return V.monthly_trends(current, "call_ts", ["outcome_rate", "age", "balance", "duration", "campaign", "previous"])
 
 
+def outcome_drivers_calls(spark, data_dir):
+    """How each attribute of the current calls moves the odds of subscription, all others held fixed."""
+    current = normalize_nulls(current_call_versions(spark, data_dir))
+    outcome = F.when(F.col("y") == "yes", 1).when(F.col("y") == "no", 0)
+    attributes = ["job", "marital", "education", "housing", "loan", "contact", "month", "poutcome"]
+    return outcome_drivers(current, outcome, ["age", "balance", "duration", "campaign", "previous"], attributes)
+
+
 def analyze_calls_dataset(spark, data_dir):
     from tabprobe.plans.pipeline import analyze_dataset
 

@@ -82,8 +82,8 @@ def parse_model_replies(spark, data_dir):
 
 
 def resolve_analysis_plans(spark, data_dir):
-    """One plan per request, kept as a table that each run replaces."""
-    return kept_tables.replace(R.resolve_plans(parsed_replies(spark, data_dir)), kept_tables.folder(spark, "analysis_plans", data_dir))
+    """One plan per request. The whole plans, texts included, are kept as a table that each run replaces."""
+    return kept_tables.replace(R.resolve_plans(parsed_replies(spark, data_dir)), kept_tables.folder(spark, "analysis_plans", data_dir)).drop(*R.TEXTS)
 
 
 def reply_failure_rates(spark, data_dir):
@@ -91,6 +91,15 @@ def reply_failure_rates(spark, data_dir):
     return R.failure_rates(parsed, R.resolve_plans(parsed))
 
 
+def ground_chat_questions(spark, data_dir):
+    """For each question in chat the newest analysis it can be answered from, with its files and summary."""
+    said = R.resolve_plans(parsed_replies(spark, data_dir)).select(F.col("request_id").alias("message_id"), "insights")
+    analyses = pair_dataset_dictionary(spark, data_dir).join(said, "message_id", "left").select(
+        "message_id", "dataset_file_id", "dictionary_file_id", F.coalesce("insights", F.lit("No summary provided.")).alias("summary")
+    )
+    return M.ground_questions(M.route_messages(messages(spark, data_dir)), analyses)
+
+
 # ---------------------------------------------------------------------------- shared files
 
 

@@ -147,3 +147,26 @@ def conversation_context(turns: DataFrame, session, order_by, text: str = "text"
     w = Window.partitionBy(*session).orderBy(*order_by).rowsBetween(-size, -1)
     ctx = F.collect_list(F.struct(F.col(text).alias("t"))).over(w)
     return turns.withColumn("context", F.transform(ctx, lambda s: s["t"]))
+
+
+def ground_questions(messages: DataFrame, analyses: DataFrame) -> DataFrame:
+    """For each question the last analysis before it in its channel: message_id and ``analyses``' columns.
+
+    ``messages`` are routed messages; ``analyses`` has the message_id of each finished upload and
+    what to say about it, which comes back with that id as analysis_id. Order is by ts, then
+    message_id. A question without an earlier analysis has nulls.
+
+    A busy channel isn't sorted as a whole: each of its days is searched by itself, and a day
+    starts out with the last analysis of the days before.
+    """
+    known = analyses.select("message_id", F.struct(F.col("message_id").alias("analysis_id"), *[c for c in analyses.columns if c != "message_id"]).alias("found"))
+    events = messages.where("channel is not null").select("message_id", "channel", "ts", "route", F.to_date("ts").alias("day")).join(known, "message_id", "left")
+    events = events.where((F.col("route") == "chat") | F.col("found").isNotNull())
+    so_far = Window.partitionBy("channel", "day").orderBy("ts", "message_id").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("channel", "day").agg(F.max_by("found", F.when(F.col("found").isNotNull(), F.struct("ts", "message_id"))).alias("newest"))
+    earlier = Window.partitionBy("channel").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("channel", "day", F.last("newest", ignorenulls=True).over(earlier).alias("carried"))
+    same_day = events.withColumn("latest", F.last("found", ignorenulls=True).over(so_far)).where(F.col("route") == "chat")
+    grounded = same_day.join(carried, ["channel", "day"]).select("message_id", F.coalesce("latest", "carried").alias("latest"))
+    homeless = messages.where("channel is null and route = 'chat'").select("message_id", F.lit(None).cast(grounded.schema["latest"].dataType).alias("latest"))
+    return grounded.unionByName(homeless).select("message_id", "latest.*")
