@@ -49,7 +49,7 @@ def outcome_drivers(df: DataFrame, outcome: Column, numbers: Sequence[str], attr
     encode = OneHotEncoder(inputCols=[f"i_{c}" for c in used], outputCols=[f"v_{c}" for c in used], dropLast=True)
     join = VectorAssembler(inputCols=[f"n_{c}" for c in numbers] + [f"v_{c}" for c in used], outputCol="features")
     # the regression halves its penalty on the squares
-    fit = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-12)
+    fit = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-9)
     model = Pipeline(stages=[*([index, encode] if used else []), join, fit]).fit(inputs)
     labels = model.stages[0].labelsArray if used else []
     names = [(c, "") for c in numbers] + [(c, value[1:]) for c, values in zip(used, labels) for value in values]
