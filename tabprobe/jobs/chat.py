@@ -184,6 +184,21 @@ def chart_data_for_plan(spark, data_dir):
     return planned_charts(spark, data_dir, paired_uploads(spark, data_dir), D.parsed_lines(files(spark, data_dir)))
 
 
+def publish_upload_charts(spark, data_dir):
+    """Publish the charts that each upload's plan asks for, in place of its earlier ones; return their list."""
+    from tabprobe.plans import published
+    from tabprobe.plans.uploads import upload_cells
+
+    f, uploads = files(spark, data_dir), paired_uploads(spark, data_dir)
+    lines = D.parsed_lines(f)
+    plans = materialize(upload_plans(spark, data_dir, uploads, lines))
+    headers = lines.where("kind = 'header'").select("file_id", F.col("cells").alias("header"))
+    listed = materialize(published.chart_list(plans, uploads, headers))
+    cells = materialize(upload_cells(D.typed_cells(f, lines)))
+    values = published.chart_values(listed, cells, plans, uploads, defaults.heatmaps(uploads, plans, f, lines))
+    return published.publish(listed, values, kept_tables.folder(spark, "upload_charts", data_dir))
+
+
 def analyze_shared_uploads(spark, data_dir):
     """Per paired upload: its shape, its plan's origin and target, and how many charts
     and chart rows the plan produced; the chart statistics are written under the

@@ -98,26 +98,26 @@ def _density_params(df: DataFrame, columns: Sequence[str], points: int, bins: in
     )
 
 
-def _curve(weights: DataFrame, params: DataFrame, points: int) -> DataFrame:
+def _curve(weights: DataFrame, params: DataFrame, points: int, keys: Sequence[str] = ("column_name",)) -> DataFrame:
     """Sum weighted Gaussian kernels at ``points`` evenly spaced x per column.
 
-    ``weights`` has column_name, t (kernel centre) and wt (its weight). Each row is
+    ``weights`` has the keys, t (kernel centre) and wt (its weight). Each row is
     expanded to the grid inside the partial aggregation, so the expansion is never
     shuffled: only per-task sums of at most points rows per column are.
     """
     x = F.col("min") + F.col("i") * (F.col("max") - F.col("min")) / (points - 1)
     u = (x - F.col("t")) / F.col("h")
     sums = (
-        weights.join(F.broadcast(params), "column_name")
-        .select("column_name", "wt", "t", "h", "min", "max",
+        join_on(weights, _maybe_broadcast(params, keys), keys)
+        .select(*keys, "wt", "t", "h", "min", "max",
                 F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
-        .groupBy("column_name", "i")
+        .groupBy(*keys, "i")
         .agg(F.sum(F.col("wt") * F.exp(-0.5 * u * u)).alias("_s"))
     )
-    out = sums.join(F.broadcast(params), "column_name")
+    out = join_on(sums, _maybe_broadcast(params, keys), keys)
     density = F.col("_s") / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))
     return out.select(
-        "column_name",
+        *keys,
         F.col("i").cast("int").alias("i"),
         x.alias("x"),
         density.alias("density"),
@@ -152,30 +152,34 @@ def density_curve_binned(
     small fraction of a percent of its peak, while the work no longer grows with the number
     of distinct values: nodes number about grid_per_bandwidth * range / h.
     """
-    params = _density_params(df, columns, points, bins)
-    g = F.col("h") / grid_per_bandwidth
-    pos = (F.col("value") - F.col("min")) / g
-    j = F.floor(pos)
-    frac = pos - j
-    nodes = (
-        long_numeric(df, columns)
-        .join(F.broadcast(params.select("column_name", "min", "h")), "column_name")
-        .select(
-            "column_name",
-            F.inline(
-                F.array(
-                    F.struct(j.alias("j"), (1 - frac).alias("wt")),
-                    F.struct((j + 1).alias("j"), frac.alias("wt")),
-                )
-            ),
-        )
-        .groupBy("column_name", "j")
-        .agg(F.sum("wt").alias("wt"))
-    )
-    weights = nodes.join(F.broadcast(params.select("column_name", "min", "h")), "column_name").select(
-        "column_name", (F.col("min") + F.col("j") * F.col("h") / grid_per_bandwidth).alias("t"), "wt"
+    return _binned_curve(long_numeric(df, columns), _density_params(df, columns, points, bins), points, grid_per_bandwidth)
+
+
+def density_of_groups(
+    long: DataFrame, keys: Sequence[str], points: int = 200, bins: int = 30, grid_per_bandwidth: int = 100
+) -> DataFrame:
+    """The curves of :func:`density_curve_binned` for each group of ``long`` (keys, value).
+
+    A group with fewer than two values, or with equal ones, has no curve.
+    """
+    spread = long.groupBy(*keys).agg(F.count("value").alias("n"), F.stddev("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    h = F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    params = spread.where((F.col("max") > F.col("min")) & (F.col("std") > 0)).select(
+        *keys, "n", "min", "max", h.alias("h"), ((F.col("max") - F.col("min")) / bins).alias("bw")
     )
-    return _curve(weights, params, points)
+    return _binned_curve(long.where("value is not null"), params, points, grid_per_bandwidth, keys)
+
+
+def _binned_curve(
+    long: DataFrame, params: DataFrame, points: int, grid_per_bandwidth: int, keys: Sequence[str] = ("column_name",)
+) -> DataFrame:
+    start = _maybe_broadcast(params.select(*keys, "min", "h"), keys)
+    pos = (F.col("value") - F.col("min")) / (F.col("h") / grid_per_bandwidth)
+    j = F.floor(pos)
+    halves = F.array(F.struct(j.alias("j"), (1 - (pos - j)).alias("wt")), F.struct((j + 1).alias("j"), (pos - j).alias("wt")))
+    nodes = join_on(long, start, keys).select(*keys, F.inline(halves)).groupBy(*keys, "j").agg(F.sum("wt").alias("wt"))
+    weights = join_on(nodes, start, keys).select(*keys, (F.col("min") + F.col("j") * F.col("h") / grid_per_bandwidth).alias("t"), "wt")
+    return _curve(weights, params, points, keys)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
