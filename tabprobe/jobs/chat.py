@@ -212,7 +212,7 @@ def analyze_shared_uploads(spark, data_dir):
     summary = D.ingest_summary(f, lines)
     charts = planned_charts(spark, data_dir, paired_uploads(spark, data_dir), lines)
     run = run_dir(spark, "analysis/shared_uploads")
-    charts.write.partitionBy("file_id").parquet(f"{run}/charts")
+    charts.write.parquet(f"{run}/charts")
     per = spark.read.parquet(f"{run}/charts").groupBy("message_id").agg(
         F.countDistinct("chart_id").alias("n_charts"), F.count(F.lit(1)).alias("n_chart_rows")
     )
