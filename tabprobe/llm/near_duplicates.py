@@ -8,8 +8,9 @@ by the registers, corrected for chance agreement of compressed values, then on t
 
 A bucket never emits all of its pairs. Confirmed links merge documents into groups; a bucket
 that still spans several groups gets a new pivot in the next round, a member of its smallest
-group, so that the few left over meet everyone in their bucket. Rounds end when one confirms
-no further link. Copies with equal shingle sets collapse to one row before all this.
+group. When a round confirms no further link, all pairs that share a bucket but still lie in
+different groups are compared, in tiles of bounded size that emit only links. Copies with equal
+shingle sets collapse to one row before all this.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ MANTISSA_BITS = 10
 COLLISION = 0.1699 / (1 << MANTISSA_BITS)
 #: Standard errors by which an estimate may fall short of the threshold and still be checked.
 SLACK = 5.0
+#: Documents, and shingles of theirs, in each part of a bucket whose pairs are all compared.
+PART_DOCUMENTS = 256
+PART_SHINGLES = 1 << 20
 
 _seeds = np.random.default_rng(7)
 _FLIPS = _seeds.integers(0, 1 << 63, REGISTERS, dtype=np.uint64)
@@ -110,15 +114,19 @@ def _estimate(a, b):
     return (agree / F.lit(REGISTERS) - F.lit(COLLISION)) / F.lit(1 - COLLISION)
 
 
+def _least(percent: int) -> float:
+    """The lowest estimate at which a pair is still checked on its full sets."""
+    share = percent / 100
+    return share - SLACK * (share * (1 - share) / REGISTERS) ** 0.5
+
+
 def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    share = percent / 100
-    least = share - SLACK * (share * (1 - share) / REGISTERS) ** 0.5
     side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("registers").alias(f"r_{name}"))
     likely = stored(
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        .where(_estimate(F.col("r_a"), F.col("r_b")) >= least)
+        .where(_estimate(F.col("r_a"), F.col("r_b")) >= _least(percent))
         .select("a", "b", "n_a", "n_b"),
         "likely-pairs",
     )
@@ -133,6 +141,86 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: in
     )
 
 
+def _tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each tile, which come one after another but may lie in several batches."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if held is None else pd.concat([held, batch])
+        tile = rows["tile"].to_numpy()
+        starts = [0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1).tolist()]
+        for a, b in zip(starts[:-1], starts[1:]):
+            yield rows.iloc[a:b]
+        held = rows.iloc[starts[-1] :]
+    if held is not None:
+        yield held
+
+
+def _likely_in_tile(tile: pd.DataFrame, group: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with the later rows that may be linked with it and lie in other groups.
+
+    ``group`` may change between steps. A pair that shares several bands counts in the first one.
+    """
+    registers = np.stack(tile["registers"].to_numpy())
+    sizes, part, other = (tile[c].to_numpy() for c in ("n_shingles", "part", "other"))
+    band = tile["at"].iloc[0]
+    fewest = REGISTERS * (_least(percent) * (1 - COLLISION) + COLLISION)
+    for x in range(len(tile) - 1):
+        later = x + 1 + np.flatnonzero((group[x + 1 :] != group[x]) & (other[x + 1 :] == part[x]))
+        later = later[np.minimum(sizes[later], sizes[x]) * 100 >= np.maximum(sizes[later], sizes[x]) * percent]
+        if len(later):
+            same = registers[later] == registers[x]
+            first = same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+            later = later[(same.sum(axis=1) >= fewest) & (first == band)]
+            if len(later):
+                yield x, later
+
+
+def _links_between_groups(members: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all groups of ``members`` (at, band, doc_id, group) which any pair in
+    a bucket links.
+
+    A bucket's members are dealt to parts, and each two parts meet in a tile. So a member is
+    copied once per part, not once per pair.
+    """
+    rows = members.join(sketches.select("doc_id", "n_shingles", "registers"), "doc_id")
+    parts = F.ceil(F.greatest(F.count("*") / PART_DOCUMENTS, F.sum("n_shingles") / PART_SHINGLES)).cast("int")
+    # the only pair of a bucket of two has been compared with its pivot
+    mixed = rows.groupBy("band").agg(parts.alias("parts"), F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    tiled = rows.join(mixed.where("low < high and n > 2").select("band", "parts"), "band").select(
+        "*", F.pmod(F.xxhash64("doc_id", "band"), "parts").cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    ).select(F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("tile"), "at", "part", "other", "doc_id", "group", "n_shingles", "registers")
+    together = lambda df: df.repartition("tile").sortWithinPartitions("tile")
+
+    def keep_likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for tile in _tiles(batches):
+            used = np.zeros(len(tile), dtype=bool)
+            for x, later in _likely_in_tile(tile, tile["group"].to_numpy(), percent):
+                used[x] = used[later] = True
+            if used.any():
+                yield tile[used]
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for tile in _tiles(batches):
+            ids, group, sizes = tile["doc_id"].to_numpy(), tile["group"].to_numpy().copy(), tile["n_shingles"].to_numpy()
+            codes = np.unique(np.concatenate(tile["shingles"].to_list()), return_inverse=True)[1]
+            sets = np.split(codes, np.cumsum(sizes)[:-1])
+            held = np.zeros(len(codes), dtype=bool)
+            for x, later in _likely_in_tile(tile, group, percent):
+                held[sets[x]] = True
+                both = np.array([np.count_nonzero(held[sets[y]]) for y in later])
+                held[sets[x]] = False
+                found = later[both * 100 >= (sizes[x] + sizes[later] - both) * percent]
+                if len(found):
+                    group[np.isin(group, group[found])] = group[x]
+                    yield pd.DataFrame({"a": ids[x], "b": ids[found]})
+
+    likely = stored(together(tiled).mapInPandas(keep_likely, tiled.schema), "likely-members")
+    sets = shingle_sets(docs.join(likely.select("doc_id").distinct(), "doc_id", "left_semi"), width)
+    return together(likely.join(sets, "doc_id")).mapInPandas(link, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by near-duplicates: (doc_id, n_shingles, component_id).
 
@@ -146,13 +234,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     digest = ["digest_a", "digest_b", "n_shingles"]
     copies = stored(sketches.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first")), "distinct-sets")
     firsts = sketches.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    members = firsts.select("doc_id", F.explode("bands").alias("band"))
+    members = firsts.select("doc_id", F.posexplode("bands").alias("at", "band"))
     crowded = members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot")).where("n > 1")
     members = stored(members.join(crowded, "band"), "shared-bands")
 
     pairs = members.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
     pairs = tried = stored(pairs, "new-pairs")
     groups, links = None, None
+    labelled = members.select("at", "band", "doc_id", F.col("doc_id").alias("group"))
     while True:
         found = stored(_confirmed(pairs, sketches, docs, width, percent), "links")
         if found.isEmpty():
@@ -160,8 +249,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         links = found if links is None else links.unionByName(found)
         groups = connected_groups(links)
         # the buckets that still span several groups
-        labelled = members.select("band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "band", "doc_id", F.coalesce("group", "doc_id").alias("group")
+        labelled = members.select("at", "band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "at", "band", "doc_id", F.coalesce("group", "doc_id").alias("group")
         )
         parts = labelled.groupBy("band", "group").agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("one"))
         pivots = parts.groupBy("band").agg(
@@ -172,6 +261,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         )
         pairs = stored(ordered.distinct().join(tried, ["a", "b"], "left_anti"), "new-pairs")
         tried = tried.unionByName(pairs)
+    found = stored(_links_between_groups(labelled, sketches, docs, width, percent), "links")
+    if not found.isEmpty():
+        groups = connected_groups(found if links is None else links.unionByName(found))
 
     reps = sketches.select("doc_id", *digest).join(copies, digest, "left")
     if groups is None:

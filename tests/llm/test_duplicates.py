@@ -34,6 +34,25 @@ def test_groups_equal_comparing_all_pairs(make_docs, prose):
     assert got == _expected(texts, 3, 85)
 
 
+def test_links_among_many_texts_just_below_the_threshold(make_docs, prose):
+    rng = np.random.default_rng(3)
+    template = prose(400).split()
+
+    def changed(words, n):
+        words = list(words)
+        for at in rng.choice(np.arange(2, 398, 4), n, replace=False):
+            words[at] = prose(1)
+        return words
+
+    texts = {i: changed(template, 7) for i in range(300)}
+    texts |= {1000 + i: changed(texts[i], 8) for i in range(40)}
+    texts = {i: " ".join(words) for i, words in texts.items()}
+    expected = _expected(texts, 3, 85)
+    assert len({group for _, group in expected.values()}) > 100
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(make_docs(texts), 3, 85).collect()}
+    assert got == expected
+
+
 def test_no_documents_and_no_links(make_docs):
     assert near_duplicate_groups(make_docs({})).collect() == []
     assert [r.component_id for r in near_duplicate_groups(make_docs({4: "a b c"})).collect()] == [4]
