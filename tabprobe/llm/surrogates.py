@@ -5,7 +5,8 @@ are found by patterns. Each distinct entity gets one surrogate, made from a keye
 digits stay digits and letters stay letters of the same case, so lengths, separators and
 prefixes survive; card numbers keep a valid check digit; a name becomes another one of the same
 gender and script. The same entity gets the same surrogate in every document. Surrogates are
-checked against one another and against the entities found, and made anew until all differ.
+checked against one another and against the entities found, and made anew until all differ;
+where a form has too few, they get longer.
 
 All of it is built from Spark's own functions.
 """
@@ -13,6 +14,7 @@ All of it is built from Spark's own functions.
 from __future__ import annotations
 
 import secrets
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +52,10 @@ NAMES = {
         "syllables": ["αλ", "βα", "γιαν", "δου", "κων", "λα", "μαρ", "νι", "παπ", "ρη", "σα", "τσι", "φω", "χρι", "ζα", "θε"],
     },
 }
-#: Times that surrogates are made anew before the rest of a clash is reported as an error.
-MAX_ATTEMPTS = 20
+#: The country code of a phone number: what stands before a separator, or else a code in use.
+COUNTRY = r"^\+(?:\d{1,3}(?=[ .(-])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Attempts at a surrogate of the same length; each one after them adds a character.
+SAME_LENGTH = 3
 
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -113,16 +117,19 @@ def _name(entity, seed, syllables: int):
 
 
 def surrogate(entity, key: str, attempt: int):
-    """The replacement of an entity on a given attempt; surnames get longer with each, so there are enough."""
+    """The replacement of an entity on a given attempt; later ones are longer, so there are enough."""
     seed = F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(attempt)), entity), 256)
     user, host = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
     parts = F.transform(F.split(entity, r"\."), lambda part, i: (_number(seed, i) % 254 + 1).cast("string"))
     kind = kind_of(entity)
+    more = max(0, attempt + 1 - SAME_LENGTH)
+    longer = lambda text, char: _shuffled(F.concat(text, F.lit(char * more)), seed, F.lit(0))
+    code = F.regexp_extract(entity, COUNTRY, 0)
     return (
-        F.when(kind == "email", F.concat(_shuffled(user, seed, F.lit(0)), F.lit("@"), host))
+        F.when(kind == "email", F.concat(longer(user, "a"), F.lit("@"), host))
         .when(kind == "name", _name(entity, seed, 3 + attempt)).when(kind == "ip", F.array_join(parts, ".")).when(kind == "card", _card(entity, seed))
-        .when(kind == "account", _shuffled(entity, seed, F.lit(2)))
-        .otherwise(_shuffled(entity, seed, F.when(entity.startswith("+"), F.length(F.regexp_extract(entity, r"^\+\d+", 0))).otherwise(0)))
+        .when(kind == "account", _shuffled(F.concat(entity, F.lit("0" * more)), seed, F.lit(2)))
+        .otherwise(F.concat(code, longer(F.substring(entity, F.length(code) + 1, F.length(entity)), "0")))
     )
 
 
@@ -133,7 +140,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """
     left = stored(entities.select("entity").where("entity is not null").distinct(), "entities")
     originals, given = left.select(F.col("entity").alias("surrogate")), None
-    for attempt in range(MAX_ATTEMPTS):
+    for attempt in count():
         drawn = left.withColumn("surrogate", surrogate(F.col("entity"), key, attempt)).join(originals, "surrogate", "left_anti")
         if given is not None:
             drawn = drawn.join(given.select("surrogate"), "surrogate", "left_anti")
@@ -142,7 +149,6 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         left = stored(left.join(new, "entity", "left_anti"), "entities")
         if left.isEmpty():
             return given
-    raise ValueError("too few surrogates of one form for the entities found")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

@@ -53,6 +53,16 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_form(make_docs):
     assert len(set(re.findall(r"Mr\. (\w+)", rows[6].text))) == 12
 
 
+def test_surrogates_where_a_form_has_few_or_none(make_docs):
+    # made-up numbers and addresses
+    texts = {1: "call +14155550123 or +4915550001234", 2: "write to ...@example.com", 3: " ".join(f"{c}@example.org" for c in "abcdefghijklmnopqrstuvwxyz")}
+    rows = {r.doc_id: r for r in surrogates.replace_personal_data(make_docs(texts), "key of the test").collect()}
+    assert re.fullmatch(r"call \+1\d{10} or \+49\d{11}", rows[1].text) and not {"+14155550123", "+4915550001234"} & set(rows[1].text.split())
+    assert re.fullmatch(r"write to \.\.\.[a-z]+@example.com", rows[2].text)
+    new = rows[3].text.split()
+    assert len(set(new)) == 26 and not set(new) & set(texts[3].split()) and all(re.fullmatch("[a-z]+@example.org", x) for x in new)
+
+
 def test_passages_with_and_without_edits(spark, make_docs, prose):
     item = prose(30)
     benchmark = spark.createDataFrame([(7, item), (8, "short"), (9, None), (10, item.upper() + "!")], "item_id long, text string")
