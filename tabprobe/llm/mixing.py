@@ -2,7 +2,8 @@
 
 A document needn't belong to one domain. A classifier learned from labelled documents gives each
 one its probability of every domain. Nonnegative document rates are then fitted so that the
-expected tokens of each domain come as near to the targets as they can, by least squares. The
+expected tokens of each domain come as near to the targets as they can, by least squares. Errors
+count relative to a domain's own tokens, so a rare domain is fitted as well as a common one. The
 fit is a projected gradient descent with momentum: each step adds up the domains' tokens over
 all documents, and only those few sums come back. A document's rate follows from the history of
 these sums, so no state is kept between steps and a lost executor costs nothing but its share.
@@ -32,7 +33,8 @@ FEATURE_BITS = 17
 MIN_SHARE = 0.05
 MIN_LIFT = 3.0
 MAX_STEPS = 40
-#: Largest difference from a target share at which the fit ends; also if a step changes a tenth of it.
+#: Largest difference from a target, as a share of the domain's own tokens, at which the fit ends; also
+#: if a step changes a tenth of it.
 TOLERANCE = 1e-3
 
 
@@ -149,13 +151,14 @@ def fit_rates(members: DataFrame, targets: np.ndarray, max_steps: int = MAX_STEP
     point, _, curve, tokens = totals(history, 0.0)
     if not tokens:
         return history, 0.0
-    step = 1 / float(np.linalg.eigvalsh(curve / tokens)[-1])
+    own = np.where(point > 0, point / tokens, 1.0)
+    step = 1 / float(np.linalg.eigvalsh(curve / tokens / np.sqrt(np.outer(own, own)))[-1])
     before = np.full(width, np.inf)
     while len(history) < max_steps:
-        history.append(point / tokens - targets)
+        history.append((point / tokens - targets) / own)
         point, reached, _, _ = totals(history, step)
         # the targets are met, or can't be met any better
-        if min(np.abs(reached / tokens - targets).max(), 10 * np.abs(reached - before).max() / tokens) < tolerance:
+        if min(np.abs((reached / tokens - targets) / own).max(), 10 * np.abs((reached - before) / own).max() / tokens) < tolerance:
             break
         before = reached
     return history, step

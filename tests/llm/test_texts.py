@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabprobe.llm import language, secret_scan, surrogates
 from tabprobe.llm.decontaminate import drop_contaminated, find_passages, normalize
 from tabprobe.llm.language_model import score_documents, token_hashes, train_automaton
-from tabprobe.llm.mixing import mix_documents
+from tabprobe.llm.mixing import fit_rates, mix_documents, rates_after
 
 
 def test_secrets_of_each_form(make_docs):
@@ -113,3 +113,10 @@ def test_rates_reach_the_targets(spark, make_docs):
     assert all(r.rate >= 0 and abs(r.copies - r.rate) < 1 for r in rows) and len(rows) == 62
     assert {r.rate for r in mix_documents(make_docs(texts), labels.limit(0)).collect()} == {1.0}
     assert mix_documents(make_docs({}), labels).collect() == []
+
+
+def test_a_rare_domain_without_a_target_share_gets_no_use(spark):
+    shares = np.repeat(np.eye(3), [899, 100, 1], axis=0)
+    members = spark.createDataFrame([(10, row) for row in shares.tolist()], "n_tokens long, membership array<double>")
+    rates = rates_after(shares, *fit_rates(members, np.array([0.9, 0.1, 0.0])))[0]
+    assert rates[-1] == 0 and rates[:-1] == pytest.approx(1, abs=0.01)
