@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabprobe.jobs.tables import read_table
 from tabprobe.llm.groups import connected_groups
-from tabprobe.llm.rows import in_small_batches
+from tabprobe.llm.rows import having_ids, in_small_batches
 from tabprobe.llm.words import chunks, mix, shingle_hashes, word_hashes
 from tabprobe.session import stored
 
@@ -38,7 +38,7 @@ COLLISION = 0.1699 / (1 << MANTISSA_BITS)
 SLACK = 5.0
 #: Documents, and shingles of theirs, in each part of a bucket whose pairs are all compared.
 PART_DOCUMENTS = 256
-PART_SHINGLES = 1 << 20
+PART_SHINGLES = 1 << 18
 
 _seeds = np.random.default_rng(7)
 _FLIPS = _seeds.integers(0, 1 << 63, REGISTERS, dtype=np.uint64)
@@ -83,14 +83,14 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
                     keys = np.zeros((len(full), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
                     for i in range(ROWS):
                         keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + values[:, i::ROWS].astype(np.uint64))
-                    for at, row, key in zip(full, values.astype(np.int32), keys.view(np.int64)):
+                    for at, row, key in zip(full, values.astype(np.uint16).view(np.int16), keys.view(np.int64)):
                         registers[at], bands[at] = row, key
                 out["digest_a"], out["digest_b"] = digests.view(np.int64)
                 out["registers"], out["bands"] = registers, bands
                 yield out
 
     return docs.select("doc_id", "text").mapInPandas(
-        sketch, "doc_id long, n_shingles long, digest_a long, digest_b long, registers array<int>, bands array<long>"
+        sketch, "doc_id long, n_shingles long, digest_a long, digest_b long, registers array<short>, bands array<long>"
     )
 
 
@@ -130,8 +130,8 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: in
         .select("a", "b", "n_a", "n_b"),
         "likely-pairs",
     )
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), width), "shingle-sets")
+    wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "likely-documents")
+    sets = stored(shingle_sets(having_ids(docs, wanted), width), "shingle-sets")
     both = F.size(F.array_intersect("s_a", "s_b"))
     return (
         likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("s_a")), "a")
@@ -217,7 +217,7 @@ def _links_between_groups(members: DataFrame, sketches: DataFrame, docs: DataFra
                     yield pd.DataFrame({"a": ids[x], "b": ids[found]})
 
     likely = stored(together(tiled).mapInPandas(keep_likely, tiled.schema), "likely-members")
-    sets = shingle_sets(docs.join(likely.select("doc_id").distinct(), "doc_id", "left_semi"), width)
+    sets = shingle_sets(having_ids(docs, stored(likely.select("doc_id").distinct(), "likely-documents")), width)
     return together(likely.join(sets, "doc_id")).mapInPandas(link, "a long, b long")
 
 

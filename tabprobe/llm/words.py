@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -69,7 +69,7 @@ def word_hashes(part: list[bytes], between: np.ndarray = SPACES) -> tuple[np.nda
     offsets = np.searchsorted(starts, bounds)
     if not len(starts):
         return np.empty(0, dtype=np.uint64), offsets
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = 1 << max(18, int(len(data)).bit_length())
     up, down = _powers(size)
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTE_CODES[data] * up[: len(data)], dtype=np.uint64)])
     return mix((sums[ends] - sums[starts]) * down[starts]), offsets
