@@ -8,7 +8,6 @@ numpy, one sparse batch at a time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ BUCKETS = 1 << 14
 MAX_LANGUAGES = 1000
 UNDETERMINED = "und"
 CHUNK_CHARS = 1 << 18
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _pieces(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -117,7 +115,7 @@ def score_texts(texts: Sequence[str | None], model: LanguageModel) -> pd.DataFra
         for j in range(sums.shape[1]):
             sums[first : first + rows, j] += np.bincount(owner - first, weights=model.log_probs[grams, j], minlength=rows) / 3
     scaled = np.exp(sums - sums.max(axis=1, keepdims=True))
-    lettered = np.array([isinstance(t, str) and bool(_LETTER.search(t)) for t in texts], dtype=bool)
+    lettered = np.array([isinstance(t, str) and any(map(str.isalpha, t)) for t in texts], dtype=bool)
     names = np.array(model.languages, dtype=object)[sums.argmax(axis=1)]
     return pd.DataFrame({
         "lang_pred": np.where(lettered, names, UNDETERMINED),
