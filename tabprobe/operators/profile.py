@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprobe.functions.nulls import quote
+from tabprobe.operators.comoments import correlations
 from tabprobe.operators.quantiles import _maybe_broadcast, join_on, quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -241,51 +242,16 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None, name
     """x, y, r: Pearson correlation of every ordered pair, diagonal included.
 
     Each pair uses the rows where both are present. r is null with fewer than two such rows
-    or when either side is constant over them. Two passes, both plain aggregations that
-    Spark combines on the executors: the columns' means, then for every unordered pair the
-    count and the sums of the centred values, their squares and their product over the
-    pair's complete rows. Centring keeps the sums accurate for values far from zero.
-    Each pair is computed once and mirrored, so r(x, y) = r(y, x) and r(x, x) is 1.
+    or when either side is constant over them. r(x, y) = r(y, x), and r(x, x) is 1.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
     names = list(names) if names is not None else columns
-    k = len(columns)
-    if not k:
-        return df.sparkSession.createDataFrame([], "x string, y string, r double")
-    vals = df.select(*[_c(c).cast("double").alias(f"_v{i}") for i, c in enumerate(columns)])
-    means = vals.agg(*[F.avg(f"_v{i}").alias(f"_m{i}") for i in range(k)])
-    centred = attach_row(vals, means).select(
-        *[(F.col(f"_v{i}") - F.coalesce(F.col(f"_m{i}"), F.lit(0.0))).alias(f"_d{i}") for i in range(k)]
-    )
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    aggs = []
-    for i, j in pairs:
-        both = F.col(f"_d{i}").isNotNull() & F.col(f"_d{j}").isNotNull()
-        x = F.when(both, F.col(f"_d{i}"))
-        y = F.when(both, F.col(f"_d{j}"))
-        aggs += [F.count(x).alias(f"_n{i}_{j}"), F.sum(x).alias(f"_sx{i}_{j}"), F.sum(x * x).alias(f"_sxx{i}_{j}")]
-        if i != j:
-            aggs += [F.sum(y).alias(f"_sy{i}_{j}"), F.sum(y * y).alias(f"_syy{i}_{j}"), F.sum(x * y).alias(f"_sxy{i}_{j}")]
-    wide = centred.agg(*aggs)
-
-    def r(i, j):
-        n = F.col(f"_n{i}_{j}")
-        sx, sxx = F.col(f"_sx{i}_{j}"), F.col(f"_sxx{i}_{j}")
-        vx = sxx - sx * sx / n
-        if i == j:
-            return F.when((n >= 2) & (vx > 1e-12 * sxx), F.lit(1.0))
-        sy, syy, sxy = F.col(f"_sy{i}_{j}"), F.col(f"_syy{i}_{j}"), F.col(f"_sxy{i}_{j}")
-        vy = syy - sy * sy / n
-        cxy = sxy - sx * sy / n
-        ok = (n >= 2) & (vx > 1e-12 * sxx) & (vy > 1e-12 * syy)
-        return F.when(ok, F.least(F.greatest(cxy / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0)))
-
-    rows = []
-    for i, j in pairs:
-        rows.append(F.struct(F.lit(names[i]).alias("x"), F.lit(names[j]).alias("y"), r(i, j).alias("r")))
-        if i != j:
-            rows.append(F.struct(F.lit(names[j]).alias("x"), F.lit(names[i]).alias("y"), r(i, j).alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    schema = "x string, y string, r double"
+    if not columns:
+        return df.sparkSession.createDataFrame([], schema)
+    found = correlations(df.select(*[_c(c).cast("double").alias(f"_v{i}") for i, c in enumerate(columns)])).tolist()
+    rows = [(x, y, r if r == r else None) for x, row in zip(names, found) for y, r in zip(names, row)]
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def outlier_summary(

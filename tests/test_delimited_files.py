@@ -40,3 +40,8 @@ def test_a_batch_table_can_be_read_after_a_crash_in_its_first_write(spark, tmp_p
     assert batch_tables.read_before(spark, str(tmp_path / "t"), 1, "a bigint").collect() == []
     batch_tables.write_batch(spark.createDataFrame([(5, datetime.date(2024, 1, 1))], "a bigint, d date"), str(tmp_path / "t"), 0)
     assert [r.a for r in batch_tables.read(spark, str(tmp_path / "t"), "a bigint, d date").collect()] == [5]
+
+
+def test_a_return_after_digits_makes_a_text(spark):
+    files = spark.createDataFrame([(1, "a.csv", "csv", 'a,b,c\n"5\r",5,"5.5\r"\n')], FILES)
+    assert {r.column_name: r.dtype for r in delimited.infer_column_types(files).collect()} == {"a": "string", "b": "bigint", "c": "string"}
