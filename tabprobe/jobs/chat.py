@@ -12,6 +12,7 @@ from tabprobe.session import materialize
 from tabprobe.sources import delimited as D
 from tabprobe.sources import dictionaries as DD
 from tabprobe.sources import kept_tables
+from tabprobe.sources import upload_reports as UR
 
 
 def messages(spark, data_dir):
@@ -107,6 +108,17 @@ def detect_upload_delimiters(spark, data_dir):
     return D.detect_delimiters(files(spark, data_dir))
 
 
+def profile_report_by_upload(spark, data_dir):
+    """What the profile report of each shared data file holds. The reports themselves, a JSON
+    document per file, are kept as a table that each run replaces."""
+    shared = files(spark, data_dir)
+    lines = D.parsed_lines(shared)
+    entries = materialize(UR.report_entries(shared, lines))
+    documents = UR.report_documents(entries, D.header_columns(shared, lines))
+    kept_tables.replace(documents, kept_tables.folder(spark, "upload_reports", data_dir))
+    return entries
+
+
 def read_upload_cells(spark, data_dir):
     return D.read_cells(files(spark, data_dir))
 
