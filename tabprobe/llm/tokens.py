@@ -28,7 +28,7 @@ from tabprobe.llm.rows import in_small_batches, packed, unpacked
 MAX_FILE_BYTES = 64 << 20
 #: Characters of text whose merged words a task remembers. Beyond that it starts afresh, which
 #: costs time but changes no result.
-REMEMBERED_CHARS = 32 << 20
+REMEMBERED_CHARS = 16 << 20
 
 # White space as the tokenizer's splitting rule knows it: the four separators \x1c-\x1f are symbols.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -219,12 +219,12 @@ def _loaded(file: bytes) -> BytePairs:
     return BytePairs(file)
 
 
-def _sent(df: DataFrame, tokenizer: str | None):
+def _read(tokenizer: str | None) -> bytes:
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     if os.path.getsize(path) > MAX_FILE_BYTES:
         raise ValueError(f"{path} is larger than {MAX_FILE_BYTES} bytes")
     with open(path, "rb") as file:
-        return df.sparkSession.sparkContext.broadcast(file.read())
+        return file.read()
 
 
 def _with_result(df: DataFrame, name: str, result: Column) -> DataFrame:
@@ -239,7 +239,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
     strings of special tokens in a text become these tokens, and none are added. Null and empty
     texts have no tokens.
     """
-    file = _sent(docs, tokenizer)
+    file = docs.sparkSession.sparkContext.broadcast(_read(tokenizer))
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -256,17 +256,17 @@ def decode_ids(docs: DataFrame, tokenizer: str | None = None, ids: str = "ids")
     Special tokens are kept as their strings, ids that the vocabulary lacks are left out, and bytes
     that form no character become U+FFFD. No tokens, or null, give an empty text.
     """
-    file = _sent(docs, tokenizer)
+    sent = docs.sparkSession.sparkContext.broadcast(_loaded(_read(tokenizer)).bytes_of)
 
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        pairs = _loaded(file.value)
+        bytes_of = sent.value
 
         def text(row) -> str:
             if row is None:
                 return ""
-            known = row[(row >= 0) & (row < pairs.size)].astype(np.int64).tolist()  # a null arrives as NaN
-            return b"".join([pairs.bytes_of[i] for i in known]).decode("utf-8", "replace")
+            known = row[(row >= 0) & (row < len(bytes_of))].astype(np.int64).tolist()  # a null arrives as NaN
+            return b"".join([bytes_of[i] for i in known]).decode("utf-8", "replace")
 
         return rows.map(text)
 
