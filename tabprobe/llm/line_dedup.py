@@ -195,11 +195,15 @@ def _with_changes(index: LineIndex, refs: DataFrame, touched: DataFrame) -> Line
             held.delete(int(key))
         for key in rows.loc[rows["added"].astype(bool), "key_hi"] if len(rows) else ():
             if not held.insert(int(key)):
-                raise OverflowError("a line filter is full; build the index anew")
+                return pd.DataFrame({"shard": [shard], "buckets": [0], "cells": [b""]})
         return pd.DataFrame({"shard": [shard], "buckets": [held.mask + 1], "cells": [held.table.tobytes()]})
 
-    filters = index.filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(correct, index.filters.schema)
-    return replace(index, references=refs, repeated=repeated, filters=stored(filters, "line-filters"))
+    filters = stored(index.filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(correct, index.filters.schema), "line-filters")
+    full = filters.where("buckets = 0").select("shard")
+    if not full.isEmpty():  # larger ones are built from the exact table
+        crowded = repeated.withColumn("shard", _shard(index.shards)).join(F.broadcast(full), "shard", "left_semi").drop("shard")
+        filters = stored(filters.where("buckets > 0").unionByName(_build_filters(crowded, index.shards)), "line-filters")
+    return replace(index, references=refs, repeated=repeated, filters=filters)
 
 
 def add_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
