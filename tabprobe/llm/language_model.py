@@ -1,19 +1,18 @@
 """Score texts with a smoothed n-gram model, run as a weighted automaton with failure arcs.
 
-The words of a corpus are counted exactly. Frequent words, and frequent runs of up to three of
-them, become the states of an automaton. Reading a word follows the state's arc for it, or, if
-there is none, pays the state's backoff weight and fails over to the state of the next shorter
-context. One pass from left to right carries the state and adds up log-probabilities.
-
-What is frequent is a share of the corpus, so the automaton has a bounded size and is broadcast.
-The counts of all words have no such bound. They are shared out: documents are dealt to blocks
-of bounded size, and each block gets the counts of just the words that occur in it.
+The states of the automaton are the runs of up to two words that training has seen. Reading a
+word follows the state's arc for it, or, if there is none, pays for the failure and goes on from
+the next shorter run. One pass from left to right carries the state and adds up log-probabilities.
+
+No run is dropped, so the model grows with the corpus, and no task ever holds all of it. Documents
+are dealt to blocks of bounded size. Each block counts its own words and runs; the counts meet by
+ranges of keys, and a block gets back only what other blocks add to those that it holds itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,22 +22,21 @@ from pyspark.sql import functions as F
 from tabprobe.jobs.tables import read_table
 from tabprobe.llm.language import held_out
 from tabprobe.llm.rows import in_small_batches
-from tabprobe.llm.words import chunks, word_hashes
+from tabprobe.llm.words import chunks, mix, word_hashes
 from tabprobe.session import stored
 
 ORDER = 3
-#: Least share of the training tokens that a word or a run of words needs to become a state:
-#: there are at most 50,000 such words and 500,000 runs of each length.
-WORD_SHARE = 2e-5
-RUN_SHARE = 2e-6
-#: Taken from each run's count and given to the words that were not seen after its beginning.
-DISCOUNT = 0.75
+#: How many occurrences of a context the shorter one's probabilities weigh as much as.
+PRIOR = 2.0
 #: Added to every word's count; one more word stands for all that training has not seen.
 ADDED = 0.1
 BLOCK_BYTES = 32 << 20
+#: Words and runs are told apart by keys of so many bits: among 10**13 runs, one in 7,000 shares its key.
+KEY_BITS = 56
+#: Ranges of keys for each block of documents.
+RANGES_PER_BLOCK = 2
 #: The hash that stands for the end of a text; no word is likely to have it.
 END = np.uint64(0x1F83D9ABFB41BD6B)
-_WIDTH = 1 << 17  # above the number of states' words
 
 
 def token_hashes(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,136 +45,128 @@ def token_hashes(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
+def run_keys(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """For each length up to ``ORDER``, the key of the run that ends at each token; 0 if its text
+    begins later than that."""
+    place = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
+    runs = [hashes]
+    while len(runs) < ORDER:
+        runs.append(mix(_before(runs[-1]) * np.uint64(0xD6E8FEB86659FD93) + hashes))
+    return [np.where(place >= i, run >> np.uint64(64 - KEY_BITS), np.uint64(0)) for i, run in enumerate(runs)]
+
+
+def _before(values: np.ndarray) -> np.ndarray:
+    """Each token's value is that of the token before it."""
+    return np.concatenate([np.zeros(1, dtype=values.dtype), values[:-1]])
+
+
+@dataclass
+class Counts:
+    """Sorted keys, and how often each occurs in training."""
+
+    keys: np.ndarray
+    n: np.ndarray
+
+    @classmethod
+    def total(cls, keys: list[np.ndarray], n: list[np.ndarray]) -> Counts:
+        found, place = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *keys]), return_inverse=True)
+        return cls(found, np.bincount(place, np.concatenate([np.empty(0), *n]), minlength=len(found)).astype(np.int64))
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        """Add to the counts of ``keys``, all of them held already."""
+        self.n[np.searchsorted(self.keys, keys)] += n
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), dtype=np.int64)
+        wanted, place = np.unique(keys, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.n[at], 0)[place]
+
+
+def count_runs(texts: list[str | None], train: np.ndarray) -> tuple[Counts, Counts]:
+    """All words, and all longer runs, of ``texts``, with their number in those to ``train`` on."""
+    held: tuple[list[Counts], list[Counts]] = ([], [])
+    for start, part in chunks(texts):
+        hashes, offsets = token_hashes(part)
+        weight = np.repeat(train[start : start + len(part)], np.diff(offsets)).astype(float)
+        words, *longer = run_keys(hashes, offsets)
+        held[0].append(Counts.total([words], [weight]))
+        held[1].append(Counts.total([run[run > 0] for run in longer], [weight[run > 0] for run in longer]))
+    words, runs = (Counts.total([c.keys for c in some], [c.n for c in some]) for some in held)
+    return words, runs
+
+
 @dataclass
 class Automaton:
-    """States 0, 1, ...: the empty context, then contexts of growing length."""
+    """The part of the model that some texts need: their words and runs, with counts of all training.
 
-    words: np.ndarray  # sorted hashes of the words that have states
-    log_words: np.ndarray  # their log10 probability without context
+    A state is how many of the words before a token are its context. An arc's weight mixes the run's
+    share of its context with the word's probability in the next shorter one.
+    """
+
+    words: Counts
+    runs: Counts
     tokens: int  # in training
     kinds: int  # distinct ones
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)  # state * _WIDTH + word: weight, next state
-    fail: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-
-    def ids(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each word, -1 for those without a state."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
-    def log_alone(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + ADDED) / (self.tokens + ADDED * (self.kinds + 1)))
-
-    def score(self, ids: list[int], alone: list[float]) -> float:
-        """log10 probability of a text, from its word numbers and their weights without context."""
-        arcs, fail, backoff = self.arcs, self.fail, self.backoff
-        state, total = 0, 0.0
-        for word, weight in zip(ids, alone):
-            while state:
-                arc = arcs.get(state * _WIDTH + word) if word >= 0 else None
-                if arc:
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                arc = (weight, word + 1)
-            total += arc[0]
-            state = arc[1]
-        return total
-
-
-def _count_runs(docs: DataFrame, model: Automaton, contexts: np.ndarray | None, length: int) -> DataFrame:
-    """(run, n): how often each run of ``length`` words occurs whose beginning and end are kept.
-
-    A run is its beginning's place in ``contexts`` (for two words, the word itself) times _WIDTH
-    plus its last word.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast((model, contexts))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, contexts = sent.value
-        held, size = [], 0
-
-        def flush() -> pd.DataFrame:
-            runs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pd.DataFrame({"run": runs, "n": n})
-
-        for batch in batches:
-            for _, part in chunks(batch["text"].tolist()):
-                hashes, offsets = token_hashes(part)
-                ids = model.ids(hashes)
-                # a run doesn't go on after the end of a text
-                open_end = np.ones(len(ids), dtype=bool)
-                open_end[offsets[1:] - 1] = False
-                pairs = np.where((ids[:-1] >= 0) & (ids[1:] >= 0) & open_end[:-1], ids[:-1] * _WIDTH + ids[1:], -1)
-                if length == 2:
-                    runs = pairs[pairs >= 0]
-                else:
-                    at = np.minimum(np.searchsorted(contexts, pairs), len(contexts) - 1)
-                    kept = (pairs >= 0) & (contexts[at] == pairs)
-                    both = kept[:-1] & kept[1:]
-                    runs = at[:-1][both] * _WIDTH + ids[2:][both]
-                held.append(runs)
-                size += len(runs)
-                if size > 8_000_000:
-                    yield flush()
-                    held, size = [], 0
-        if held:
-            yield flush()
-
-    return docs.select("text").mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-
-
-def _add_runs(model: Automaton, starts: np.ndarray, lasts: np.ndarray, shorter: np.ndarray, counts: np.ndarray, totals: np.ndarray, following: np.ndarray) -> None:
-    """Arcs from the states ``starts`` for the words ``lasts``, and the states' backoff weights.
-
-    ``shorter`` are the log-probabilities of the same words in the next shorter context,
-    ``totals`` how often each start occurs and ``following`` the states that the arcs lead to.
-    """
-    share = (counts - DISCOUNT) / totals
-    for key, weight, state in zip((starts * _WIDTH + lasts).tolist(), np.log10(share).tolist(), following.tolist()):
-        model.arcs[key] = (weight, state)
-    states, place = np.unique(starts, return_inverse=True)
-    left = np.maximum(1 - np.bincount(place, share), 1e-9)
-    unseen = np.maximum(1 - np.bincount(place, 10.0**shorter), 1e-9)
-    for state, weight in zip(states.tolist(), np.log10(left / unseen).tolist()):
-        model.backoff[state] = weight
-
-
-def train_automaton(docs: DataFrame, counts: DataFrame) -> Automaton:
-    """Build the model from ``docs`` (text) and their word counts (word, n)."""
-    tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= WORD_SHARE * tokens).toArrow().to_pandas()
-    hashes = frequent["word"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    seen = frequent["n"].to_numpy(dtype=np.int64)[order]
-    model = Automaton(hashes[order], np.empty(0), tokens, kinds)
-    model.log_words = model.log_alone(seen)
-    # the state of a single word is its number plus one
-    model.fail += [0] * len(seen)
-    model.backoff += [0.0] * len(seen)
-    keep = lambda runs: runs.where(F.col("n") >= RUN_SHARE * tokens).orderBy("run").toArrow().to_pandas()
-    if not len(seen):
-        return model
-    pairs = keep(_count_runs(docs, model, None, 2))
-    if not len(pairs):
-        return model
-    run, n = pairs["run"].to_numpy(), pairs["n"].to_numpy()
-    first, last = run // _WIDTH, run % _WIDTH
-    base = len(model.fail)
-    _add_runs(model, first + 1, last, model.log_words[last], n, seen[first], base + np.arange(len(run)))
-    model.fail += (last + 1).tolist()
-    model.backoff += [0.0] * len(run)
-    triples = keep(_count_runs(docs, model, run, 3))
-    if len(triples):
-        context, word = triples["run"].to_numpy() // _WIDTH, triples["run"].to_numpy() % _WIDTH
-        # the last two words of a kept triple are a kept pair, which is where it leads
-        ending = np.searchsorted(run, last[context] * _WIDTH + word)
-        shorter = np.log10((n[ending] - DISCOUNT) / seen[last[context]])
-        _add_runs(model, base + context, word, shorter, triples["n"].to_numpy(), n[context], base + ending)
-    return model
+
+    def score(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[float]]:
+        """Each token's count and log10 probability without context, and each text's log10 probability."""
+        keys = run_keys(hashes, offsets)
+        seen = [self.words.of(keys[0]), *map(self.runs.of, keys[1:])]
+        chance = (seen[0] + ADDED) / (self.tokens + ADDED * (self.kinds + 1))
+        arcs, failures = [np.log10(chance)], [np.zeros(len(hashes))]
+        for n, context in zip(seen[1:], map(_before, seen)):
+            chance = (n + PRIOR * chance) / (context + PRIOR)
+            arcs.append(np.log10(chance))
+            failures.append(np.log10(PRIOR / (context + PRIOR)))
+        # the longest run that training has seen, of those that end at the token
+        longest = np.sum([n > 0 for n in seen], axis=0).tolist()
+        weights, lost = [a.tolist() for a in arcs], [f.tolist() for f in failures]
+        totals = []
+        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            state, total = 0, 0.0
+            for i in range(start, end):
+                known = longest[i]
+                while state and state >= known:  # no arc for this word
+                    total += lost[state][i]
+                    state -= 1
+                total += weights[state][i]
+                state = known if known < ORDER else ORDER - 1
+            totals.append(total)
+        return seen[0], arcs[0], totals
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first, so that the empty high ones compress to nothing."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, which are small."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
+
+
+def _merge(rows: pd.DataFrame) -> Iterator[dict]:
+    """Per block, what the others add to its counts; with block -1, the totals of the words."""
+    for is_word, some in rows.groupby("is_word"):
+        keys = [_unpacked_keys(k) for k in some["keys"]]
+        own = [_unpacked(n).astype(np.int64) for n in some["n"]]
+        total = Counts.total(keys, own)
+        if is_word:
+            yield {"block": -1, "tokens": int(total.n.sum()), "kinds": int((total.n > 0).sum())}
+        for block, k, n in zip(some["block"], keys, own):
+            others = total.n[np.searchsorted(total.keys, k)] - n
+            if others.any():
+                yield {"block": block, "is_word": is_word, "keys": _packed_keys(k[others > 0]), "n": _packed(others[others > 0])}
 
 
 def score_documents(docs: DataFrame, training) -> DataFrame:
@@ -187,52 +177,50 @@ def score_documents(docs: DataFrame, training) -> DataFrame:
     from word counts alone) and score (from the automaton). Scores of an untrained model are 0.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    ranges = blocks * RANGES_PER_BLOCK
     dealt = in_small_batches(docs).select(
-        "doc_id", "text", F.coalesce(training, F.lit(False)).alias("train"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1)).alias("block"),
+        "doc_id", "text", F.coalesce(training, F.lit(False)).alias("train"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     )
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        words, n = [], []
-        for start, part in chunks(rows["text"].tolist()):
-            hashes, offsets = token_hashes(part)
-            train = np.repeat(rows["train"].to_numpy()[start : start + len(part)], np.diff(offsets))
-            found, place = np.unique(hashes, return_inverse=True)
-            words.append(found)
-            n.append(np.bincount(place, train, minlength=len(found)).astype(np.int64))
-        found, place = np.unique(np.concatenate(words), return_inverse=True)
-        total = np.bincount(place, np.concatenate(n)).astype(np.int64)
-        return pd.DataFrame({"block": rows["block"].iloc[0], "word": found.view(np.int64), "n": total})
-
-    used = stored(dealt.groupBy("block").applyInPandas(count, "block long, word long, n long"), "block-words")
-    counts = stored(used.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "word-counts")
-    model = train_automaton(dealt.where("train"), counts)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        model = sent.value
-        words = known["word"].to_numpy(dtype=np.int64).view(np.uint64)
-        order = np.argsort(words)
-        words, n = words[order], known["n"].to_numpy(dtype=np.int64)[order]
+        out = []
+        bounds = np.array([(i << KEY_BITS) // ranges for i in range(1, ranges)], dtype=np.uint64)
+        for is_word, found in zip((True, False), count_runs(rows["text"].tolist(), rows["train"].to_numpy())):
+            edges = [0, *np.searchsorted(found.keys, bounds).tolist(), len(found.keys)]
+            out += [
+                (i, rows["block"].iloc[0], is_word, _packed_keys(found.keys[a:b]), _packed(found.n[a:b]))
+                for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b
+            ]
+        return pd.DataFrame(out, columns=["range", "block", "is_word", "keys", "n"])
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_merge(rows), columns=["block", "is_word", "keys", "n", "tokens", "kinds"])
+
+    counted = dealt.groupBy("block").applyInPandas(count, "range long, block long, is_word boolean, keys binary, n binary")
+    shared = stored(counted.groupBy("range").applyInPandas(
+        merge, "block long, is_word boolean, keys binary, n binary, tokens long, kinds long"
+    ), "shared-counts")
+    tokens, kinds = shared.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "kinds")]).first()
+
+    def score(rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        words, runs = count_runs(rows["text"].tolist(), rows["train"].to_numpy())
+        for is_word, keys, n in zip(others["is_word"], others["keys"], others["n"]):
+            (words if is_word else runs).add(_unpacked_keys(keys), _unpacked(n).astype(np.int64))
+        model = Automaton(words, runs, tokens, kinds)
         out = []
         for start, part in chunks(rows["text"].tolist()):
             hashes, offsets = token_hashes(part)
-            seen = np.zeros(len(hashes), dtype=np.int64)
-            if len(words):
-                at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-                seen = np.where(words[at] == hashes, n[at], 0)
-            alone = model.log_alone(seen) if model.tokens else np.zeros(len(hashes))
-            ids, weights = model.ids(hashes).tolist(), alone.tolist()
+            seen, alone, totals = model.score(hashes, offsets)
             out.append(pd.DataFrame({
                 "doc_id": rows["doc_id"].to_numpy()[start : start + len(part)], "n_tokens": np.diff(offsets),
-                "n_known": np.add.reduceat((seen > 0).astype(np.int64), offsets[:-1]), "train_tokens": model.tokens,
-                "base_score": np.add.reduceat(alone, offsets[:-1]),
-                "score": [model.score(ids[a:b], weights[a:b]) for a, b in zip(offsets[:-1], offsets[1:])],
+                "n_known": np.add.reduceat((seen > 0).astype(np.int64), offsets[:-1]), "train_tokens": tokens,
+                "base_score": np.add.reduceat(alone, offsets[:-1]), "score": totals,
             }))
-        return pd.concat(out) if out else pd.DataFrame(columns=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        return pd.concat(out)
 
-    known = used.select("block", "word").join(counts, "word").select("block", "word", "n")
-    return dealt.select("block", "doc_id", "text").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+    needed = shared.where("block >= 0").select("block", "is_word", "keys", "n")
+    return dealt.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

@@ -7,9 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tabprobe.llm import language, secret_scan, surrogates
+from tabprobe.llm import language, language_model, secret_scan, surrogates
 from tabprobe.llm.decontaminate import drop_contaminated, find_passages, normalize
-from tabprobe.llm.language_model import score_documents, token_hashes, train_automaton
+from tabprobe.llm.language_model import PRIOR, Automaton, count_runs, score_documents, token_hashes
 from tabprobe.llm.mixing import fit_rates, mix_documents, rates_after
 
 
@@ -90,20 +90,36 @@ def test_scores_from_counts_and_from_the_automaton(make_docs):
     assert score_documents(make_docs({}), train).collect() == []
 
 
-def test_probabilities_of_all_next_words_add_up_to_one(spark, make_docs):
-    texts = ["a b a c"] * 10 + ["b c b"] * 10
-    counts = Counter(h for t in texts for h in token_hashes([t.encode()])[0].tolist())
-    signed = [(int(np.uint64(h).astype(np.int64)), n) for h, n in counts.items()]
-    model = train_automaton(make_docs(dict(enumerate(texts))), spark.createDataFrame(signed, "word long, n long"))
-    assert len(model.arcs) > 5
-    weight = lambda word: float(model.log_alone(np.array(counts.get(int(word), 0))))
+def test_probabilities_of_all_next_words_add_up_to_one():
+    texts = ["a b a c"] * 10 + ["b c b"] * 10 + ["c a"]
+    words, runs = count_runs(texts, np.ones(len(texts), dtype=bool))
+    model = Automaton(words, runs, int(words.n.sum()), len(words.keys))
+    kinds = np.unique(token_hashes([t.encode() for t in texts])[0])
+    assert len(kinds) == 4 and len(runs.keys) > 10
     for start in ("", "a", "a b", "c b", "unseen a", "b c"):
         begun = token_hashes([start.encode()])[0][:-1]
-        score = lambda hashes: model.score(model.ids(hashes).tolist(), [weight(h) for h in hashes])
-        following = [score(np.append(begun, np.uint64(h))) - score(begun) for h in [*counts, 123]]
+        score = lambda hashes: model.score(hashes, np.array([0, len(hashes)]))[2][0]
+        following = [score(np.append(begun, np.uint64(h))) - (score(begun) if len(begun) else 0) for h in [*kinds, 123]]
         assert sum(10**x for x in following) == pytest.approx(1)
 
 
+def test_scores_equal_a_plain_model_however_documents_are_dealt(make_docs, monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = {i: " ".join(rng.choice(list("abcdefgh"), rng.integers(0, 30))) for i in range(60)} | {60: None, 61: "A\tnew  a b"}
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 300)
+    got = {r.doc_id: r.score for r in score_documents(make_docs(texts), F.col("doc_id") < 40).collect()}
+    split = {i: (*(t or "").lower().split(), None) for i, t in texts.items()}
+    seen = Counter(t[i : i + k] for d, t in split.items() if d < 40 for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    tokens, kinds = sum(n for run, n in seen.items() if len(run) == 1), sum(len(run) == 1 for run in seen)
+
+    def chance(run):
+        if len(run) == 1:
+            return (seen[run] + 0.1) / (tokens + 0.1 * (kinds + 1))
+        return (seen[run] + PRIOR * chance(run[1:])) / (seen[run[:-1]] + PRIOR)
+
+    assert got == pytest.approx({d: sum(math.log10(chance(t[max(0, i - 2) : i + 1])) for i in range(len(t))) for d, t in split.items()})
+
+
 def test_rates_reach_the_targets(spark, make_docs):
     texts = {i: f"{'vile ' if i % 2 else 'fine '}word{i} text" for i in range(60)} | {60: None, 61: ""}
     labels = spark.createDataFrame([(i, "bad" if i % 2 else "good") for i in range(40)] + [(41, None), (42, "other")], "doc_id long, domain string")
