@@ -1,9 +1,9 @@
 """Find credentials in texts: by their known forms, and by how badly a tokenizer compresses them.
 
 A byte-pair vocabulary learned from prose and code spends one token on several characters of a
-word, but nearly one per character on a random string. Strings without spaces that yield few
-characters per token are reported, unless they are a digest or an identifier, which look just
-as random and are harmless.
+word, but nearly one per character on a random string. In strings without spaces, the stretches
+that yield few characters per token are reported, also where readable text is joined to them.
+Digests and identifiers, which look just as random and are harmless, are left out.
 """
 
 from __future__ import annotations
@@ -32,19 +32,19 @@ KINDS = ("assign", "access", "hex", "random")
 MIN_LENGTH = 16
 MAX_CHARS_PER_TOKEN = 1.9
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_LENGTH)
+PART = re.compile(r"[A-Za-z0-9]+")
 #: Characters that are encoded at once, so that a very long string takes linear time.
 WINDOW = 512
 #: Largest vocabulary file that is broadcast.
 MAX_VOCABULARY_BYTES = 64 << 20
 
-# Digests (MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512, also in base64), UUIDs, numbers with
-# separators, and names of words joined by separators
+# Digests (MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512, also in base64), UUIDs, and numbers with
+# separators
 KNOWN = re.compile(
-    r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
+    r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|(?:sha256|sha384|sha512)-[A-Za-z0-9+/]{43,86}={0,2}"
     r"|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-    r"|[0-9_=+/-]+"
-    r"|[A-Za-z]?[a-z]*(?:[_/=+-][A-Za-z]?[a-z]*)+)"
+    r"|[0-9][0-9_=+/-]{7,})(?![A-Za-z0-9])"
 )
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -55,9 +55,22 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={})
 
 
-def chars_per_token(string: str, encoding: tiktoken.Encoding) -> float:
-    tokens = sum(len(encoding.encode_ordinary(string[i : i + WINDOW])) for i in range(0, len(string), WINDOW))
-    return len(string) / max(1, tokens)
+def random_stretches(string: str, encoding: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Where ``string`` has at least MIN_LENGTH characters with fewer than MAX_CHARS_PER_TOKEN a token.
+
+    Each part between separators counts by how many characters its tokens fall short of that. A
+    stretch lasts while the sum over its parts is positive, and ends where the sum is highest.
+    """
+    found, start, end, total, best = [], 0, 0, 0.0, 0.0
+    for part in PART.finditer(string):
+        if not total:
+            found.append((start, end))
+            start, end, best = part.start(), part.start(), 0.0
+        tokens = sum(len(encoding.encode_ordinary(part[0][i : i + WINDOW])) for i in range(0, len(part[0]), WINDOW))
+        total = max(0.0, total + MAX_CHARS_PER_TOKEN * tokens - len(part[0]))
+        if total > best:
+            end, best = part.end(), total
+    return [(a, b) for a, b in [*found, (start, end)] if b - a >= MIN_LENGTH]
 
 
 def find_spans(text: str | None, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
@@ -76,8 +89,12 @@ def find_spans(text: str | None, encoding: tiktoken.Encoding) -> list[tuple[int,
         while at < len(known) and known[at][0] < m.end():
             reach = max(reach, known[at][1])
             at += 1
-        if reach <= m.start() and not KNOWN.fullmatch(m[0]) and chars_per_token(m[0], encoding) < MAX_CHARS_PER_TOKEN:
-            spans.append((m.start(), m.end(), 3))
+        if reach <= m.start():
+            begin = m.start()
+            for harmless in [*KNOWN.finditer(m[0]), None]:
+                end = m.start() + harmless.start() if harmless else m.end()
+                spans += [(begin + a, begin + b, 3) for a, b in random_stretches(text[begin:end], encoding)]
+                begin = m.start() + harmless.end() if harmless else end
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(spans, key=lambda s: (s[0], s[2]))]
 
 

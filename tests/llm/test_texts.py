@@ -26,6 +26,16 @@ def test_secrets_of_each_form(make_docs):
     assert got[4] == [("random", 4, 4 + len(random))]
 
 
+def test_random_strings_joined_to_readable_text(make_docs):
+    # made-up credentials
+    texts = {
+        1: "client_credentials=qZ7xK2vWp9LmT4yRb8Nd", 2: "com/services/hooks/qZ7xK2vWp9LmT4yRb8Nd/settings", 3: "xkqzv-wvpjt-jhgdq-mzbqx",
+        4: f"commit={'A1' * 20} request-123e4567-e89b-12d3-a456-426614174000", 5: "some-long-name-of-words/with-another_name", 6: "qZ7xK2vWp9LmT4yRb8Nd" * 5000,
+    }
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.secrets] for r in secret_scan.find_secrets(make_docs(texts)).collect()}
+    assert got == {1: ["qZ7xK2vWp9LmT4yRb8Nd"], 2: ["qZ7xK2vWp9LmT4yRb8Nd"], 3: [texts[3]], 4: [], 5: [], 6: [texts[6]]}
+
+
 def test_languages(make_docs):
     texts = {i: f"the house and the river number {i} with other things" for i in range(20)} | {100 + i: f"das Haus und der Fluß Nummer {i} mit anderen Dingen" for i in range(20)}
     docs = make_docs(texts, {i: "en" if i < 100 else "de" for i in texts})
@@ -63,6 +73,26 @@ def test_surrogates_where_a_form_has_few_or_none(make_docs):
     assert len(set(new)) == 26 and not set(new) & set(texts[3].split()) and all(re.fullmatch("[a-z]+@example.org", x) for x in new)
 
 
+def test_surrogates_of_an_entity_written_in_several_ways(make_docs):
+    # made-up people, numbers and addresses
+    texts = {
+        1: "Mr. John Smith came. Mr. Smith sat; John Smith left, and Smithson with Smith.", 2: "Mr. Smith again, but Smith's John stays",
+        3: "+1 555 010 9999 or +1-555-010-9999 or +15550109999", 4: "Jo@example.com and jo@Example.com", 5: "DE44 5001 0517 5407 3249 31, DE44500105175407324931",
+        6: "Smith without a title",
+    }
+    rows = {r.doc_id: r for r in surrogates.replace_personal_data(make_docs(texts), "key of the test").collect()}
+    given, surname = re.match(r"Mr\. (\w+) (\w+) came", rows[1].text).groups()
+    assert given != "John" and surname != "Smith" and rows[1].n_replaced == 5
+    assert rows[1].text == f"Mr. {given} {surname} came. Mr. {surname} sat; {given} {surname} left, and Smithson with {surname}."
+    assert rows[2].text == f"Mr. {surname} again, but {surname}'s John stays" and rows[6].text == texts[6]
+    numbers = rows[3].text.split(" or ")
+    assert re.fullmatch(r"\+1 \d{3} \d{3} \d{4}", numbers[0]) and len({re.sub("[ -]", "", n) for n in numbers}) == 1 and numbers[0] != "+1 555 010 9999"
+    first, second = re.fullmatch(r"([A-Z][a-z])@example.com and ([a-z]{2})@Example.com", rows[4].text).groups()
+    assert first.lower() == second != "jo"
+    spaced, plain = rows[5].text.split(", ")
+    assert spaced.replace(" ", "") == plain != "DE44500105175407324931" and len(spaced) == 27
+
+
 def test_passages_with_and_without_edits(spark, make_docs, prose):
     item = prose(30)
     benchmark = spark.createDataFrame([(7, item), (8, "short"), (9, None), (10, item.upper() + "!")], "item_id long, text string")
