@@ -11,6 +11,7 @@ ranges of keys, and a block gets back only what other blocks add to those that i
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,11 +31,9 @@ ORDER = 3
 PRIOR = 2.0
 #: Added to every word's count; one more word stands for all that training has not seen.
 ADDED = 0.1
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 #: Words and runs are told apart by keys of so many bits: among 10**13 runs, one in 7,000 shares its key.
 KEY_BITS = 56
-#: Ranges of keys for each block of documents.
-RANGES_PER_BLOCK = 2
 #: The hash that stands for the end of a text; no word is likely to have it.
 END = np.uint64(0x1F83D9ABFB41BD6B)
 
@@ -69,8 +68,12 @@ class Counts:
 
     @classmethod
     def total(cls, keys: list[np.ndarray], n: list[np.ndarray]) -> Counts:
-        found, place = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *keys]), return_inverse=True)
-        return cls(found, np.bincount(place, np.concatenate([np.empty(0), *n]), minlength=len(found)).astype(np.int64))
+        every = np.concatenate([np.empty(0, dtype=np.uint64), *keys])
+        order = np.argsort(every)
+        every = every[order]
+        first = np.flatnonzero(np.diff(every, prepend=~every[:1]))
+        sums = np.add.reduceat(np.concatenate(n)[order], first) if len(first) else np.empty(0, dtype=np.int64)
+        return cls(every[first], sums)
 
     def add(self, keys: np.ndarray, n: np.ndarray) -> None:
         """Add to the counts of ``keys``, all of them held already."""
@@ -89,7 +92,7 @@ def count_runs(texts: list[str | None], train: np.ndarray) -> tuple[Counts, Coun
     held: tuple[list[Counts], list[Counts]] = ([], [])
     for start, part in chunks(texts):
         hashes, offsets = token_hashes(part)
-        weight = np.repeat(train[start : start + len(part)], np.diff(offsets)).astype(float)
+        weight = np.repeat(train[start : start + len(part)], np.diff(offsets)).astype(np.int64)
         words, *longer = run_keys(hashes, offsets)
         held[0].append(Counts.total([words], [weight]))
         held[1].append(Counts.total([run[run > 0] for run in longer], [weight[run > 0] for run in longer]))
@@ -138,12 +141,14 @@ class Automaton:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers as bytes, all lowest bytes first, so that the empty high ones compress to nothing."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers as compressed bytes, all lowest bytes first, so that the high ones, mostly zero, take no room."""
+    coder = zlib.compressobj(level=1, strategy=zlib.Z_RLE)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return coder.compress(planes) + coder.flush()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def _packed_keys(keys: np.ndarray) -> bytes:
@@ -178,14 +183,13 @@ def score_documents(docs: DataFrame, training) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    ranges = blocks * RANGES_PER_BLOCK
     dealt = in_small_batches(docs).select(
         "doc_id", "text", F.coalesce(training, F.lit(False)).alias("train"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     )
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
-        bounds = np.array([(i << KEY_BITS) // ranges for i in range(1, ranges)], dtype=np.uint64)
+        bounds = np.array([(i << KEY_BITS) // blocks for i in range(1, blocks)], dtype=np.uint64)
         for is_word, found in zip((True, False), count_runs(rows["text"].tolist(), rows["train"].to_numpy())):
             edges = [0, *np.searchsorted(found.keys, bounds).tolist(), len(found.keys)]
             out += [
