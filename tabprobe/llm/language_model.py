@@ -6,7 +6,7 @@ the next shorter run. One pass from left to right carries the state and adds up
 
 No run is dropped, so the model grows with the corpus, and no task ever holds all of it. Documents
 are dealt to blocks of bounded size. Each block counts its own words and runs; the counts meet by
-ranges of keys, and a block gets back only what other blocks add to those that it holds itself.
+ranges of keys, and a block gets back what other blocks add to its own, in the order of its keys.
 """
 
 from __future__ import annotations
@@ -75,10 +75,6 @@ class Counts:
         sums = np.add.reduceat(np.concatenate(n)[order], first) if len(first) else np.empty(0, dtype=np.int64)
         return cls(every[first], sums)
 
-    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
-        """Add to the counts of ``keys``, all of them held already."""
-        self.n[np.searchsorted(self.keys, keys)] += n
-
     def of(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.keys):
             return np.zeros(len(keys), dtype=np.int64)
@@ -161,17 +157,16 @@ def _unpacked_keys(data: bytes) -> np.ndarray:
 
 
 def _merge(rows: pd.DataFrame) -> Iterator[dict]:
-    """Per block, what the others add to its counts; with block -1, the totals of the words."""
+    """Per block, what the others add to the counts of its keys; with block -1, the totals of the words."""
     for is_word, some in rows.groupby("is_word"):
         keys = [_unpacked_keys(k) for k in some["keys"]]
         own = [_unpacked(n).astype(np.int64) for n in some["n"]]
         total = Counts.total(keys, own)
         if is_word:
             yield {"block": -1, "tokens": int(total.n.sum()), "kinds": int((total.n > 0).sum())}
-        for block, k, n in zip(some["block"], keys, own):
+        for block, place, k, n in zip(some["block"], some["range"], keys, own):
             others = total.n[np.searchsorted(total.keys, k)] - n
-            if others.any():
-                yield {"block": block, "is_word": is_word, "keys": _packed_keys(k[others > 0]), "n": _packed(others[others > 0])}
+            yield {"block": block, "range": place, "is_word": is_word, "n": _packed(others)}
 
 
 def score_documents(docs: DataFrame, training) -> DataFrame:
@@ -199,18 +194,18 @@ def score_documents(docs: DataFrame, training) -> DataFrame:
         return pd.DataFrame(out, columns=["range", "block", "is_word", "keys", "n"])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_merge(rows), columns=["block", "is_word", "keys", "n", "tokens", "kinds"])
+        return pd.DataFrame(_merge(rows), columns=["block", "range", "is_word", "n", "tokens", "kinds"])
 
     counted = dealt.groupBy("block").applyInPandas(count, "range long, block long, is_word boolean, keys binary, n binary")
     shared = stored(counted.groupBy("range").applyInPandas(
-        merge, "block long, is_word boolean, keys binary, n binary, tokens long, kinds long"
+        merge, "block long, range long, is_word boolean, n binary, tokens long, kinds long"
     ), "shared-counts")
     tokens, kinds = shared.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "kinds")]).first()
 
     def score(rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         words, runs = count_runs(rows["text"].tolist(), rows["train"].to_numpy())
-        for is_word, keys, n in zip(others["is_word"], others["keys"], others["n"]):
-            (words if is_word else runs).add(_unpacked_keys(keys), _unpacked(n).astype(np.int64))
+        for is_word, ranges in others.sort_values("range").groupby("is_word"):
+            (words if is_word else runs).n += np.concatenate([_unpacked(n) for n in ranges["n"]]).astype(np.int64)
         model = Automaton(words, runs, tokens, kinds)
         out = []
         for start, part in chunks(rows["text"].tolist()):
@@ -223,7 +218,7 @@ def score_documents(docs: DataFrame, training) -> DataFrame:
             }))
         return pd.concat(out)
 
-    needed = shared.where("block >= 0").select("block", "is_word", "keys", "n")
+    needed = shared.where("block >= 0").select("block", "range", "is_word", "n")
     return dealt.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
