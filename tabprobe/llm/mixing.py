@@ -102,7 +102,9 @@ def learn_domains(labelled: DataFrame) -> DomainModel:
     held, texts = held[:-1], held[-1]
     smoothed = (held + 0.5) / (texts + 1)
     elsewhere = (held.sum(axis=1, keepdims=True) - held + 0.5) / (texts.sum() - texts + 1)
-    telling = ((smoothed >= MIN_SHARE) & (smoothed >= MIN_LIFT * elsewhere)).any(axis=1)
+    # two standard errors less, so that words which few labelled texts share by chance don't count
+    surely = (held - 2 * np.sqrt(held)) / (texts + 1)
+    telling = ((smoothed >= MIN_SHARE) & (surely >= MIN_LIFT * elsewhere)).any(axis=1)
     share = np.where(telling[:, None], smoothed, 0.5)
     base = np.log(texts / texts.sum()) + np.log(1 - share[telling]).sum(axis=0)
     return DomainModel(domains, base, np.log(share / (1 - share)))
