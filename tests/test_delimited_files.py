@@ -45,3 +45,19 @@ def test_a_batch_table_can_be_read_after_a_crash_in_its_first_write(spark, tmp_p
 def test_a_return_after_digits_makes_a_text(spark):
     files = spark.createDataFrame([(1, "a.csv", "csv", 'a,b,c\n"5\r",5,"5.5\r"\n')], FILES)
     assert {r.column_name: r.dtype for r in delimited.infer_column_types(files).collect()} == {"a": "string", "b": "bigint", "c": "string"}
+
+
+FILES = "file_id long, name string, filetype string, content string"
+
+
+def test_lines_keep_their_text_only_if_bad(spark):
+    lines = delimited.parsed_lines(spark.createDataFrame([(1, "a.csv", "csv", "a,b\n1,2\n3\n")], FILES))
+    assert sorted((r.row_num, r.header, r.cells, r.line) for r in lines.collect()) == [
+        (0, ["a", "b"], ["a", "b"], None), (1, ["a", "b"], ["1", "2"], None), (2, ["a", "b"], ["3"], "3"),
+    ]
+
+
+def test_cells_come_with_their_columns_type(spark):
+    files = spark.createDataFrame([(1, "a.csv", "csv", "a,a\n1,x\n"), (2, "b.csv", "csv", "a,b\n"), (3, "c.csv", "csv", "a|b\nx|2.5\n")], FILES)
+    got = sorted((r.file_id, r.column_pos, r.column_name, r.dtype, r.value) for r in delimited.cells_with_types(files).collect())
+    assert got == [(1, 1, "a", "bigint", "1"), (1, 2, "a", "string", "x"), (3, 1, "a", "string", "x"), (3, 2, "b", "double", "2.5")]
