@@ -4,7 +4,8 @@ Input is long-form: key columns plus one ``value`` column of non-null doubles. Q
 interpolate linearly at position p * (n - 1) of the sorted values, the usual definition of
 pandas and NumPy.
 
-Exact quantiles never hold a whole group in one buffer. Spark's ``percentile`` keeps every
+Groups of up to a million values are sorted, each in one task. Exact quantiles never hold a
+larger group in one buffer. Spark's ``percentile`` keeps every
 distinct value of a group in one task, which does not survive a high-cardinality column at
 scale. Instead, two passes over the input leave little to sort:
 
@@ -29,6 +30,8 @@ from tabprobe.session import stored
 DEFAULT_ACCURACY = 20000
 #: Equal parts into which a bracket is cut; values outside all brackets count as one part more.
 PARTS = 1024
+#: Groups of up to this many values are sorted whole.
+SORTED_WHOLE = 1_000_000
 
 
 def _maybe_broadcast(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,26 +108,25 @@ def _ranks_within(ranks: Column) -> Column:
     return F.filter(ranks, lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("c")))
 
 
-def exact_quantiles(
-    long_df: DataFrame,
-    keys: Sequence[str],
-    probs: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """keys, n and ``q`` (array aligned with ``probs``), exact, with linear interpolation.
+def _values_in_sorted_groups(long_df: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
+    """keys, n, value, rank for each of the ``wanted`` ranks, from sorting every group."""
+    group = Window.partitionBy(*keys).orderBy("value")
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = long_df.select(*keys, "value", (F.row_number().over(group) - 1).cast("long").alias("rank"), F.count(F.lit(1)).over(whole).alias("n"))
+    return ranked.where(F.array_contains(wanted, F.col("rank"))).select(*keys, "n", "value", "rank")
+
+
+def _values_in_brackets(long_df: DataFrame, keys: Sequence[str], probs: Sequence[float], wanted: Column, accuracy: int) -> DataFrame:
+    """The same for large groups, of which only the values near the wanted ranks are sorted.
 
     Both passes run at once; their results are stored. Should a rank ever lie outside its
     bracket, the passes are repeated with wider ones.
     """
-    keys = list(keys)
-    ordered = sorted({float(p) for p in probs})
-    position = {p: F.lit(p) * (F.col("n") - 1) for p in ordered}
-    wanted = F.array_distinct(F.array(*[end(x).cast("long") for x in position.values() for end in (F.floor, F.ceil)]))
     margin = 3.0 / accuracy
     while True:
         # stored, so that the planner knows the brackets' true size when it chooses the join
-        brackets = stored(_brackets(long_df, keys, ordered, margin, accuracy), "quantile-brackets")
-        counted = stored(_counted_values(long_df, brackets, keys, len(ordered)), "quantile-values")
+        brackets = stored(_brackets(long_df, keys, probs, margin, accuracy), "quantile-brackets")
+        counted = stored(_counted_values(long_df, brackets, keys, len(probs)), "quantile-values")
         group = Window.partitionBy(*keys)
         parts = (
             counted.groupBy(*keys, "at", "part").agg(F.sum("c").alias("c"))
@@ -139,9 +141,33 @@ def exact_quantiles(
     place = [*keys, "at", "part"]
     values = join_on(counted, parts.select(*place, "n", "ranks", F.col("before").alias("first")), place)
     upto = F.sum("c").over(Window.partitionBy(*place).orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
-    found = values.withColumn("before", F.col("first") + upto - F.col("c")).select(
+    return values.withColumn("before", F.col("first") + upto - F.col("c")).select(
         *keys, "n", "value", F.explode(_ranks_within(F.col("ranks"))).alias("rank")
     )
+
+
+def exact_quantiles(
+    long_df: DataFrame,
+    keys: Sequence[str],
+    probs: Sequence[float],
+    accuracy: int = DEFAULT_ACCURACY,
+    sorted_whole: int = SORTED_WHOLE,
+) -> DataFrame:
+    """keys, n and ``q`` (array aligned with ``probs``), exact, with linear interpolation.
+
+    Groups of up to ``sorted_whole`` values are sorted, for which each value is shuffled once. A
+    sketch per group would take more than that where groups are many and small.
+    """
+    keys = list(keys)
+    ordered = sorted({float(p) for p in probs})
+    position = {p: F.lit(p) * (F.col("n") - 1) for p in ordered}
+    wanted = F.array_distinct(F.array(*[end(x).cast("long") for x in position.values() for end in (F.floor, F.ceil)]))
+    large = stored(long_df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > sorted_whole).select(*keys), "quantile-groups")
+    if large.isEmpty():
+        found = _values_in_sorted_groups(long_df, keys, wanted)
+    else:
+        small = _values_in_sorted_groups(join_on(long_df, large, keys, "left_anti"), keys, wanted)
+        found = small.unionByName(_values_in_brackets(join_on(long_df, large, keys, "left_semi"), keys, ordered, wanted, accuracy))
     at_rank = found.groupBy(*keys, "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at_rank"))
 
     def interpolated(x: Column) -> Column:
