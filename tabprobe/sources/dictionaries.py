@@ -10,15 +10,21 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprobe.operators.messages import is_dataset_file, is_dictionary_file
+from tabprobe.session import materialize
 
 ENTRIES = T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("description", T.StringType())]))
 
+#: Layouts, and glossaries, that one task compares.
+BLOCK = 4096
+NAMES_AT_ONCE = 512
+
 
 def _as_text(v) -> str:
     return v if isinstance(v, str) else json.dumps(v, ensure_ascii=False)
@@ -115,6 +121,40 @@ def label_columns(pairs: DataFrame, columns: DataFrame, entries: DataFrame) -> D
     )
 
 
+def _members(lists: pd.Series, place: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each name of ``lists`` that has a place."""
+    found = [(row, place[name]) for row, names in enumerate(lists) for name in names if name in place]
+    return tuple(np.array(found, dtype=np.int64).reshape(-1, 2).T)
+
+
+def _best_of_block(layouts: pd.DataFrame, glossaries: pd.DataFrame) -> pd.DataFrame:
+    """layout, n_described, fewer, dictionary_file_id: for each layout of a block the best of a block of glossaries.
+
+    Shared names are counted by matrix products, some hundred names at a time.
+    """
+    if layouts.empty or glossaries.empty:
+        return pd.DataFrame({"layout": [], "n_described": [], "fewer": [], "dictionary_file_id": []})
+    glossaries = glossaries.assign(n_fields=glossaries["fields"].map(len)).sort_values(["n_fields", "dictionary_file_id"], ascending=[True, False], ignore_index=True)
+    place = {name: i for i, name in enumerate({n for names in layouts["names"] for n in names} & {n for names in glossaries["fields"] for n in names})}
+    sides = [_members(layouts["names"], place), _members(glossaries["fields"], place)]
+    shared = np.zeros((len(layouts), len(glossaries)), dtype=np.float32)
+    for start in range(0, len(place), NAMES_AT_ONCE):
+        held = []
+        for (row, column), size in zip(sides, shared.shape):
+            now = (column >= start) & (column < start + NAMES_AT_ONCE)
+            matrix = np.zeros((size, NAMES_AT_ONCE), dtype=np.float32)
+            matrix[row[now], column[now] - start] = 1
+            held.append(matrix)
+        shared += held[0] @ held[1].T
+    best = shared.argmax(axis=1)  # the first of equals, which are in order of preference
+    chosen = glossaries.iloc[best]
+    found = pd.DataFrame({
+        "layout": layouts["layout"].to_numpy(), "n_described": shared[np.arange(len(layouts)), best].astype(np.int32),
+        "fewer": -chosen["n_fields"].to_numpy(), "dictionary_file_id": chosen["dictionary_file_id"].to_numpy(),
+    })
+    return found[found["n_described"] > 0]
+
+
 def match_dictionaries(datasets: DataFrame, columns: DataFrame, entries: DataFrame) -> DataFrame:
     """``datasets`` (with dataset_file_id) with dictionary_file_id, n_columns and n_described.
 
@@ -122,21 +162,25 @@ def match_dictionaries(datasets: DataFrame, columns: DataFrame, entries: DataFra
     names; ties go to the one with fewer distinct fields, then to the larger file_id. Without any
     described column it is null. Datasets without columns are left out.
 
-    Files with the same names are compared once: most uploads repeat a few layouts.
+    Files with the same names are compared once: most uploads repeat a few layouts. Every block of
+    layouts meets every block of glossaries in a task of its own, which keeps one row per layout.
     """
     layouts = columns.groupBy(F.col("file_id").alias("dataset_file_id")).agg(F.array_sort(F.collect_set("column_name")).alias("names"))
-    glossaries = entries.groupBy("file_id").agg(F.array_sort(F.collect_set("field")).alias("fields")).groupBy("fields").agg(
-        F.max("file_id").alias("dictionary_file_id")
-    )
-    wanted = layouts.join(datasets, "dataset_file_id")
-    shared = wanted.select("names").distinct().select("names", F.explode("names").alias("name")).join(
-        glossaries.select("dictionary_file_id", F.size("fields").alias("n_fields"), F.explode("fields").alias("name")), "name"
+    wanted = materialize(layouts.join(datasets, "dataset_file_id"))
+    glossaries = materialize(
+        entries.groupBy("file_id").agg(F.array_sort(F.collect_set("field")).alias("fields")).groupBy("fields").agg(F.max("file_id").alias("dictionary_file_id"))
     )
-    described = shared.groupBy("names", "dictionary_file_id", "n_fields").agg(F.count(F.lit(1)).cast("int").alias("n_described"))
-    best = described.groupBy("names").agg(
-        F.max(F.struct("n_described", (-F.col("n_fields")).alias("fewer"), "dictionary_file_id")).alias("best")
+    distinct = materialize(wanted.groupBy("names").agg(F.min("dataset_file_id").alias("layout")))
+    across, down = (df.count() // BLOCK + 1 for df in (distinct, glossaries))
+    block = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = distinct.select("layout", "names", block("layout", across).alias("i"), every(down).alias("j"))
+    right = glossaries.select("dictionary_file_id", "fields", block("dictionary_file_id", down).alias("j"), every(across).alias("i"))
+    found = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInPandas(
+        _best_of_block, "layout long, n_described int, fewer int, dictionary_file_id long"
     )
-    return wanted.join(best, "names", "left").select(
+    best = found.groupBy("layout").agg(F.max(F.struct("n_described", "fewer", "dictionary_file_id")).alias("best"))
+    return wanted.join(distinct.join(best, "layout"), "names", "left").select(
         *datasets.columns, F.col("best.dictionary_file_id").alias("dictionary_file_id"),
         F.size("names").alias("n_columns"), F.coalesce("best.n_described", F.lit(0)).alias("n_described"),
     )

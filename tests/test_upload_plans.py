@@ -7,6 +7,7 @@ import pytest
 from tabprobe.operators.versions import monthly_trends
 from tabprobe.plans.defaults import default_plans, heatmaps, with_defaults
 from tabprobe.plans.uploads import upload_cells
+from tabprobe.sources import dictionaries
 from tabprobe.sources.delimited import parsed_lines, typed_cells
 from tabprobe.sources.dictionaries import match_dictionaries
 
@@ -52,6 +53,15 @@ def test_dictionary_match_prefers_coverage_then_brevity(spark):
     assert sorted(tuple(r) for r in found) == [(5, 1, 13, 3, 2), (6, 2, None, 1, 0)]
 
 
+def test_dictionaries_match_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(dictionaries, "BLOCK", 2)
+    columns = spark.createDataFrame([(d, f"c{i}") for d in range(9) for i in range(d, d + 3)], "file_id long, column_name string")
+    entries = spark.createDataFrame([(100 + d, f"c{i}") for d in range(0, 9, 2) for i in range(d, d + 3)], "file_id long, field string")
+    lone = spark.createDataFrame([(d, d) for d in range(9)], "message_id long, dataset_file_id long")
+    found = {r.message_id: (r.dictionary_file_id, r.n_described) for r in match_dictionaries(lone, columns, entries).collect()}
+    assert found == {d: (100 + d, 3) if d % 2 == 0 else (min(101 + d, 108), 2) for d in range(9)}
+
+
 def test_monthly_change_never_bridges_a_gap(spark):
     days = [(1, 5, 1.0), (1, 9, 3.0), (2, 1, 5.0), (4, 1, 9.0), (5, 1, None)]
     rows = [(dt.datetime(2024, m, d, 12), v) for m, d, v in days] + [(None, 100.0)]
