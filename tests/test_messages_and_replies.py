@@ -1,5 +1,6 @@
 """Routing, attachment choice, conversation memory and reply parsing on built rows."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tabprobe.operators import messages as M
@@ -88,3 +89,8 @@ def test_resolution_order(spark):
     assert (got[1].origin, got[1].attempt, got[1].target_col) == ("fallback", 2, "y")
     assert (got[2].origin, got[2].attempt, got[2].target_col, got[2].numerical_features) == ("model", 2, "t", ["a"])
     assert (got[3].origin, got[3].attempt) == ("fallback", None)
+
+
+def test_plans_go_back_a_few_at_a_time():
+    bodies = pd.Series(["{}"] * 600)
+    assert [len(plans) for plans in R.parse_bodies.func(iter([bodies]))] == [256, 256, 88]
