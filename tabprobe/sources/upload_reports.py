@@ -66,8 +66,8 @@ def report_entries(files: DataFrame, lines: DataFrame) -> DataFrame:
     profiles = materialize(D.upload_profiles(files, lines))
     rows = D.parse_files(files, lines).where(~F.col("bad"))
     numeric = profiles.where(F.col("dtype").isin("bigint", "double")).select(*KEYS)
-    cells = D.read_cells(files, lines).select(*KEYS, _present(F.col("value")).try_cast("double").alias("value"))
-    numbers = materialize(cells.join(numeric, KEYS).where("value is not null"))
+    cells = D.cells_with_types(files, lines).where(F.col("dtype").isin("bigint", "double"))
+    numbers = materialize(cells.select(*KEYS, _present(F.col("value")).try_cast("double").alias("value")).where("value is not null"))
 
     quartiles = quantiles(numbers, KEYS, P.QUARTILES).select(*KEYS, *[F.col("q")[i].alias(q) for i, q in enumerate(("q1", "median", "q3"))])
     stats = materialize(P.moments(numbers, ["value"], KEYS).drop("column_name").join(quartiles, KEYS))
