@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabprobe.operators.charts import density_of_groups
 from tabprobe.plans.uploads import heatmap_charts, plan_charts, planned_features
+from tabprobe.session import materialize, stored
 from tabprobe.sources import kept_tables
 
 
@@ -83,10 +84,14 @@ def _scatter_points(cells: DataFrame, features: DataFrame, listed: DataFrame) ->
 
 
 def chart_values(listed: DataFrame, cells: DataFrame, plans: DataFrame, uploads: DataFrame, heatmaps: DataFrame) -> DataFrame:
-    """What every listed chart shows, in the form of ``plan_charts``; histograms come with a density curve."""
-    features = planned_features(plans, uploads)
+    """What every listed chart shows, in the form of ``plan_charts``; histograms come with a density curve.
+
+    Curves are computed and stored by themselves, as ``plan_charts`` does with each kind of chart.
+    """
+    features = materialize(planned_features(plans, uploads))
     numbers = cells.where("num is not null").join(features.where("role = 'numerical'").withColumnRenamed("feature", "column_name").distinct(), ["file_id", "column_name"])
-    values = plan_charts(cells, features).unionByName(heatmap_charts(heatmaps, uploads)).unionByName(_density_curves(numbers))
+    curves = stored(_density_curves(materialize(numbers)), "upload-charts")
+    values = plan_charts(cells, features).unionByName(heatmap_charts(heatmaps, uploads)).unionByName(curves)
     values = values.join(listed.select("message_id", "chart_id", "kind"), ["message_id", "chart_id", "kind"], "left_semi")
     return values.unionByName(_scatter_points(cells, features, listed))
 
